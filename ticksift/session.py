@@ -15,8 +15,14 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The stored tweet rows are 45 derived columns checked by one long CASE;
+    # inferring constraints through them grows combinatorially, so it is off.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
+# Of the settings above, those a job may set on a running session.
+RUNTIME_SETTINGS = ("spark.sql.session.timeZone", "spark.sql.constraintPropagation.enabled")
+
 
 def build_session(master: str | None = None, app_name: str = "ticksift",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -37,8 +43,9 @@ def build_session(master: str | None = None, app_name: str = "ticksift",
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Jobs compute days and export times in UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Prepare a session for a job: UTC days and times, no constraint inference."""
+    for key in RUNTIME_SETTINGS:
+        spark.conf.set(key, JOB_SETTINGS[key])
 
 
 def _is_local(spark: SparkSession) -> bool:
