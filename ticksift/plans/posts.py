@@ -243,3 +243,18 @@ HITS_PER_TERM_SQL = f"""
 WITH {PAGES_CTE}
 SELECT t.term, count(p.id) AS hits FROM terms t LEFT JOIN page p USING (term) GROUP BY t.term
 """
+
+
+def _flatten_sql() -> str:
+    from ticksift.plans.collection import _flat_sql
+    return f"WITH {LATEST_CTE} SELECT {_flat_sql('l', 'CAST(NULL AS VARCHAR)')} FROM latest l"
+
+
+def _validate_sql() -> str:
+    from ticksift.plans.collection import _reason_sql
+    return (f"WITH flat AS ({_flatten_sql()}), checked AS (SELECT tweet_id, {_reason_sql()} AS reason "
+            f"FROM flat) SELECT tweet_id, reason IS NULL AS accepted, reason FROM checked")
+
+
+FLATTEN_STATUSES_SQL = _flatten_sql()
+VALIDATE_BATCH_SQL = _validate_sql()

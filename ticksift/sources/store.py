@@ -29,6 +29,14 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def exists(self, pattern: str) -> bool:
+        """Whether any path matches ``pattern``, on whatever file system holds it."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(pattern)
+        found = path.getFileSystem(conf).globStatus(path)
+        return found is not None and len(found) > 0
+
     def path(self, table: str, version: int | str) -> str:
         return f"{self.root}/{table}/v={version}"
 
@@ -49,6 +57,8 @@ class SnapshotStore:
 
     def read_parts(self, table: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
         """All appended parts (below ``upto`` when given); empty when none exist."""
+        if not self.exists(f"{self.root}/{table}/part=*"):
+            return self.spark.createDataFrame([], schema)
         try:
             df = (self.spark.read.schema(T.StructType(schema.fields + [
                 T.StructField("part", T.LongType())]))
@@ -66,11 +76,15 @@ class SnapshotStore:
         (self.spark.createDataFrame(row, _PROGRESS)
          .write.mode("overwrite").parquet(f"{self.root}/_progress/{step:010d}"))
 
-    def last_done(self) -> int | None:
-        """The highest finished step, or None when nothing has finished."""
+    def last_done(self, before: int | None = None) -> int | None:
+        """The highest finished step (below ``before`` when given), or None."""
+        if not self.exists(f"{self.root}/_progress/*"):
+            return None
         try:
             df = self.spark.read.schema(_PROGRESS).parquet(f"{self.root}/_progress/*")
         except AnalysisException:
             return None
+        if before is not None:
+            df = df.filter(df["step"] < before)
         row = df.agg({"step": "max"}).first()
         return None if row is None else row[0]
