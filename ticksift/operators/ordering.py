@@ -33,6 +33,15 @@ def dense_position(df: DataFrame, order_col: str, out: str = "position",
             .drop("_blk", "_off", "_rn"))
 
 
+# Below every count, so that a missing count never wins a "greatest" tie-break.
+LOWEST = -(1 << 63)
+
+
+def nulls_low(c):
+    """A long column whose nulls order below every value (for struct min/max keys)."""
+    return F.coalesce(c, F.lit(LOWEST))
+
+
 def first_by(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     """Keep the first row per key in ``order``.
 

@@ -17,10 +17,22 @@ from ticksift.schemas import TWEET_COLUMNS
 DEFAULT_AS_OF = datetime(2024, 1, 31, tzinfo=timezone.utc)
 
 
+# Fields that settle a tie between polls equal in time and counts, so that the
+# same row is always chosen: present values before missing ones.
+TIE_BREAK = ("text", "truncated", "source", "lang", "possibly_sensitive", "is_quote_status",
+             "in_reply_to_status_id", "user.screen_name", "user.description", "user.location")
+
+
 def latest_order(time_col: str = "polled_at") -> list[Column]:
-    """Newest poll first; equal polls by the higher counts."""
-    return [F.col(time_col).desc(), F.col("retweet_count").desc_nulls_last(),
-            F.col("favorite_count").desc_nulls_last()]
+    """Newest poll first; equal polls by the higher counts, then by ``TIE_BREAK``."""
+    return ([F.col(time_col).desc(), F.col("retweet_count").desc_nulls_last(),
+             F.col("favorite_count").desc_nulls_last()]
+            + [F.col(c).asc_nulls_last() for c in TIE_BREAK])
+
+
+def arrival_order(time_col: str = "polled_at") -> list[Column]:
+    """Earliest poll first (the order a stream delivers them), then by ``TIE_BREAK``."""
+    return [F.col(time_col).asc()] + [F.col(c).asc_nulls_last() for c in TIE_BREAK]
 
 
 def latest_poll(statuses: DataFrame, keys: tuple[str, ...] = ("id",),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticksift.functions import ascii_upper, utc_day
+from ticksift.operators.ordering import nulls_low
 from ticksift.operators.search import term_keys
 from ticksift.schemas import SUSPENDED
 
@@ -104,7 +105,9 @@ def approx_quantiles(df: DataFrame, column: str, qs=(0.5, 0.9, 0.99),
 
 def engagement_growth(statuses: DataFrame) -> DataFrame:
     """Retweet and like growth between each post's first and last poll."""
-    order = F.struct("polled_at", "retweet_count", "favorite_count")
+    order = F.struct("polled_at", nulls_low(F.col("retweet_count")).alias("_r"),
+                     nulls_low(F.col("favorite_count")).alias("_f"),
+                     F.col("retweet_count"), F.col("favorite_count"))
     g = statuses.groupBy("id").agg(F.min(order).alias("f"), F.max(order).alias("l"))
     return (g.filter(F.col("f.polled_at") != F.col("l.polled_at"))
             .select("id", F.col("f.polled_at").alias("first_polled_at"),
@@ -120,7 +123,7 @@ PROFILE_FIELDS = ("screen_name", "followers_count", "friends_count", "statuses_c
 def latest_author_profiles(statuses: DataFrame) -> DataFrame:
     """Each author's profile from its latest post row, plus its distinct post count."""
     u = F.col("user")
-    latest = F.struct(F.col("polled_at").alias("_p"), u["statuses_count"].alias("_s"),
+    latest = F.struct(F.col("polled_at").alias("_p"), nulls_low(u["statuses_count"]).alias("_s"),
                       F.col("id").alias("_i"), *[u[f].alias(f) for f in PROFILE_FIELDS])
     return (statuses.filter(u["id"].isNotNull()).groupBy(u["id"].alias("user_id"))
             .agg(F.max(latest).alias("m"), F.count_distinct("id").alias("posts"))

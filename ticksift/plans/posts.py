@@ -13,7 +13,9 @@ from ticksift.operators import search as S
 from ticksift.operators.listing import listing_terms
 from ticksift.operators.validate import validate_batch as check_rows
 from ticksift.plans.collection import result_pages
-from ticksift.plans.sql import LATEST_CTE, MATCHES_CTE, TERMS_CTE, is_retweet, status_time
+from ticksift.plans.sql import (LATEST_CTE, MATCHES_CTE, PAGES_CTE, TERMS_CTE, flat_sql,
+                                is_retweet, reason_sql, status_time)
+from ticksift.plans.sql import list_text as list_text_sql
 from ticksift.session import run_dir, use_utc
 from ticksift.sources.tables import TableFolder
 
@@ -28,10 +30,9 @@ def _statuses(spark: SparkSession, folder: str) -> DataFrame:
 def latest_poll_per_post(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per post: its latest poll and how many distinct polls it had."""
     s = _statuses(spark, folder)
-    order = F.struct(F.col("polled_at"), F.col("retweet_count"), F.col("favorite_count"))
-    return (s.groupBy("id")
-            .agg(F.max(order).alias("m"), F.count_distinct("polled_at").alias("n_polls"))
-            .select("id", "m.polled_at", "m.retweet_count", "m.favorite_count", "n_polls"))
+    latest = P.latest_poll(s).select("id", "polled_at", "retweet_count", "favorite_count")
+    polls = s.groupBy("id").agg(F.count_distinct("polled_at").alias("n_polls"))
+    return latest.join(polls, "id")
 
 
 def filter_language(spark: SparkSession, folder: str, lang: str = "en") -> DataFrame:
@@ -146,12 +147,10 @@ def hits_per_term(spark: SparkSession, folder: str, as_of: datetime = P.DEFAULT_
 
 _T = status_time("created_at")
 
-LATEST_POLL_PER_POST_SQL = """
-SELECT id, arg_max(polled_at, (polled_at, coalesce(retweet_count, -1), coalesce(favorite_count, -1))) AS polled_at,
-       arg_max(retweet_count, (polled_at, coalesce(retweet_count, -1), coalesce(favorite_count, -1))) AS retweet_count,
-       arg_max(favorite_count, (polled_at, coalesce(retweet_count, -1), coalesce(favorite_count, -1))) AS favorite_count,
-       count(DISTINCT polled_at) AS n_polls
-FROM statuses GROUP BY id
+LATEST_POLL_PER_POST_SQL = f"""
+WITH {LATEST_CTE},
+polls AS (SELECT id, count(DISTINCT polled_at) AS n_polls FROM statuses GROUP BY id)
+SELECT id, polled_at, retweet_count, favorite_count, n_polls FROM latest JOIN polls USING (id)
 """
 
 FILTER_LANGUAGE_SQL = "SELECT id, polled_at FROM statuses WHERE lang = 'en'"
@@ -173,14 +172,9 @@ FROM statuses
 """
 
 
-def _list_sql(expr: str) -> str:
-    items = f"list_transform(coalesce({expr}, []), lambda x: coalesce('''' || x || '''', 'None'))"
-    return f"'[' || coalesce(array_to_string({items}, ', '), '') || ']'"
-
-
 LIST_TEXT_SQL = f"""
-SELECT id, polled_at, {_list_sql("list_transform(entities.hashtags, lambda h: h.text)")} AS hashtags_text,
-       {_list_sql("list_transform(entities.symbols, lambda s: s.text)")} AS cashtags_text
+SELECT id, polled_at, {list_text_sql("list_transform(entities.hashtags, lambda h: h.text)")} AS hashtags_text,
+       {list_text_sql("list_transform(entities.symbols, lambda s: s.text)")} AS cashtags_text
 FROM statuses
 """
 
@@ -218,19 +212,6 @@ FROM statuses
 
 MATCH_TERMS_SQL = f"WITH {TERMS_CTE}, {LATEST_CTE}, {MATCHES_CTE} SELECT id, term, position FROM matches"
 
-# One page per term at the default as_of and n.
-PAGES_CTE = f"""
-{TERMS_CTE}, {LATEST_CTE}, {MATCHES_CTE},
-page AS (
-  SELECT m.id, m.term, m.position, l.text,
-         row_number() OVER (PARTITION BY m.term ORDER BY {status_time('l.created_at')} DESC, m.id DESC) AS rank
-  FROM matches m JOIN latest l USING (id)
-  WHERE l.lang = 'en'
-    AND {status_time('l.created_at')} <= TIMESTAMPTZ '2024-01-31 00:00:00+00'
-    AND {status_time('l.created_at')} > TIMESTAMPTZ '2024-01-24 00:00:00+00'
-  QUALIFY rank <= 300)
-"""
-
 RECENT_PER_TERM_SQL = f"WITH {PAGES_CTE} SELECT id, term, CAST(rank AS INTEGER) AS rank FROM page"
 
 FIRST_PER_POST_SQL = f"""
@@ -246,13 +227,11 @@ SELECT t.term, count(p.id) AS hits FROM terms t LEFT JOIN page p USING (term) GR
 
 
 def _flatten_sql() -> str:
-    from ticksift.plans.collection import _flat_sql
-    return f"WITH {LATEST_CTE} SELECT {_flat_sql('l', 'CAST(NULL AS VARCHAR)')} FROM latest l"
+    return f"WITH {LATEST_CTE} SELECT {flat_sql('l', 'CAST(NULL AS VARCHAR)')} FROM latest l"
 
 
 def _validate_sql() -> str:
-    from ticksift.plans.collection import _reason_sql
-    return (f"WITH flat AS ({_flatten_sql()}), checked AS (SELECT tweet_id, {_reason_sql()} AS reason "
+    return (f"WITH flat AS ({_flatten_sql()}), checked AS (SELECT tweet_id, {reason_sql()} AS reason "
             f"FROM flat) SELECT tweet_id, reason IS NULL AS accepted, reason FROM checked")
 
 

@@ -140,12 +140,19 @@ FROM statuses GROUP BY 1
 """
 
 ENGAGEMENT_GROWTH_SQL = """
-SELECT id, min(polled_at) AS first_polled_at, max(polled_at) AS last_polled_at,
-       arg_max(retweet_count, (polled_at, coalesce(retweet_count, -1), coalesce(favorite_count, -1)))
-         - arg_min(retweet_count, (polled_at, coalesce(retweet_count, -1), coalesce(favorite_count, -1))) AS retweet_delta,
-       arg_max(favorite_count, (polled_at, coalesce(retweet_count, -1), coalesce(favorite_count, -1)))
-         - arg_min(favorite_count, (polled_at, coalesce(retweet_count, -1), coalesce(favorite_count, -1))) AS favorite_delta
-FROM statuses GROUP BY id HAVING count(DISTINCT polled_at) >= 2
+WITH ranked AS (
+  SELECT id, polled_at, retweet_count, favorite_count,
+         row_number() OVER (PARTITION BY id ORDER BY polled_at, retweet_count NULLS FIRST,
+                            favorite_count NULLS FIRST) AS first_rank,
+         row_number() OVER (PARTITION BY id ORDER BY polled_at DESC, retweet_count DESC NULLS LAST,
+                            favorite_count DESC NULLS LAST) AS last_rank,
+         count(DISTINCT polled_at) OVER (PARTITION BY id) AS n_polls
+  FROM statuses)
+SELECT f.id, f.polled_at AS first_polled_at, l.polled_at AS last_polled_at,
+       l.retweet_count - f.retweet_count AS retweet_delta,
+       l.favorite_count - f.favorite_count AS favorite_delta
+FROM ranked f JOIN ranked l ON f.id = l.id AND l.last_rank = 1
+WHERE f.first_rank = 1 AND f.n_polls >= 2
 """
 
 LATEST_AUTHOR_PROFILES_SQL = """

@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 from ticksift.functions import is_retweet, status_time
 from ticksift.operators.listing import listing_terms
 from ticksift.operators.merge import new_authors
+from ticksift.operators.ordering import first_by
+from ticksift.operators.posts import arrival_order
 from ticksift.operators.scores import earliest_attempt, pending_users, score_accounts
 from ticksift.operators.search import match_terms
 from ticksift.plans.collection import (qualifying_matches, result_pages, staged_rows,
@@ -149,21 +151,48 @@ def stream_dedupe_bounded(spark: SparkSession, folder: str) -> DataFrame:
     return run_stream_dedupe_bounded(spark, s, run_dir(spark, "stream_dedupe_bounded"))
 
 
-def stream_hits_per_term(spark: SparkSession, folder: str) -> DataFrame:
-    """Running count of distinct English non-retweet posts per listed term."""
+def run_stream_hits_per_term(spark: SparkSession, statuses: DataFrame, listing: DataFrame,
+                             out: str) -> DataFrame:
+    """Running count of distinct English non-retweet posts per listed term.
+
+    A post is judged by its first arriving row (earliest poll). Each batch
+    keeps the first row of every id not seen in earlier batches, records the
+    ids, and adds its hits to the previous batch's counts, which are written
+    as a new version; the counts of the last batch are the result.
+    """
     use_utc(spark)
-    spark.conf.set(*STATE_STORE)
-    out = run_dir(spark, "stream_hits_per_term")
-    terms = listing_terms(TableFolder(spark, folder).listing)
-    s = table_stream(spark, table_glob(folder, "statuses"), POLLED_STATUS)
-    firsts = s.dropDuplicates(["id"])
-    kept = firsts.filter((F.col("lang") == F.lit("en")) & ~is_retweet(F.col("text")))
-    counts = match_terms(kept, terms).groupBy("term").agg(F.count(F.lit(1)).alias("posts"))
-    last = run_complete(counts, f"{out}/counts", f"{out}/checkpoint")
-    schema = "term string, posts bigint"
+    store = SnapshotStore(spark, out)
+    terms = listing_terms(listing)
+    seen_schema = T.StructType([T.StructField("id", T.LongType())])
+    counts_schema = T.StructType([T.StructField("term", T.StringType()),
+                                  T.StructField("posts", T.LongType())])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        first = first_by(batch, ["id"], arrival_order())
+        seen = store.read_parts("seen", seen_schema, upto=batch_id)
+        path = store.append_part(first.join(seen, "id", "left_anti"), "seen_rows", batch_id)
+        new = spark.read.schema(POLLED_STATUS).parquet(path)
+        store.append_part(new.select("id"), "seen", batch_id)
+        kept = new.filter((F.col("lang") == F.lit("en")) & ~is_retweet(F.col("text")))
+        hits = match_terms(kept, terms).groupBy("term").agg(F.count(F.lit(1)).alias("posts"))
+        last = store.last_done(before=batch_id)
+        if last is not None:
+            hits = hits.unionByName(store.read("counts", last, counts_schema))
+        store.write(hits.groupBy("term").agg(F.sum("posts").cast("bigint").alias("posts")),
+                    "counts", batch_id)
+        store.mark_done(batch_id, "hits batch")
+
+    run_batches(statuses, handle, f"{out}/checkpoint")
+    last = store.last_done()
     if last is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{out}/counts/v={last}")
+        return spark.createDataFrame([], counts_schema)
+    return store.read("counts", last, counts_schema)
+
+
+def stream_hits_per_term(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    s = table_stream(spark, table_glob(folder, "statuses"), POLLED_STATUS)
+    return run_stream_hits_per_term(spark, s, t.listing, run_dir(spark, "stream_hits_per_term"))
 
 
 def run_stream_register_authors(spark: SparkSession, statuses: DataFrame, listing: DataFrame,
@@ -233,11 +262,12 @@ def stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 def _reference_sql():
     from ticksift.plans.accounts import SCORE_ACCOUNTS_SQL
-    from ticksift.plans.sql import MATCHES_CTE, TERMS_CTE, is_retweet as rt
+    from ticksift.plans.sql import ARRIVAL_ORDER, MATCHES_CTE, TERMS_CTE, is_retweet as rt
     dedupe = "SELECT id, min(polled_at) AS polled_at FROM statuses GROUP BY id"
     hits = f"""
 WITH {TERMS_CTE},
-latest AS (SELECT * FROM statuses QUALIFY row_number() OVER (PARTITION BY id ORDER BY polled_at) = 1
+latest AS (SELECT * FROM statuses
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY {ARRIVAL_ORDER}) = 1
            AND lang = 'en' AND NOT {rt('text')}),
 {MATCHES_CTE}
 SELECT term, count(DISTINCT id) AS posts FROM matches GROUP BY term
