@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,12 +39,16 @@ def score_labels(attempts: DataFrame) -> DataFrame:
 
 
 def fit_score_model(training: DataFrame, seed: int = 7) -> PipelineModel:
-    """Gradient-boosted trees on the profile features, fitted for absolute error."""
+    """A linear model on the profile features, fitted by distributed least squares.
+
+    The profile signal is weak (follower counts and the default image carry
+    most of it); on held-out authors a linear fit beats both the training
+    mean and boosted trees, which overfit it.
+    """
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features",
                                 handleInvalid="keep")
-    gbt = GBTRegressor(featuresCol="features", labelCol=LABEL, lossType="absolute",
-                       maxDepth=3, maxIter=40, stepSize=0.1, seed=seed)
-    return Pipeline(stages=[assembler, gbt]).fit(training)
+    linear = LinearRegression(featuresCol="features", labelCol=LABEL, regParam=0.0)
+    return Pipeline(stages=[assembler, linear]).fit(training)
 
 
 def predict_scores(model: PipelineModel, features: DataFrame) -> DataFrame:
