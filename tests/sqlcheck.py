@@ -1,4 +1,4 @@
-"""Compare a Spark job's result with its reference SQL run in DuckDB."""
+"""Compare a Spark job's result with its result SQL run in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,12 +1,10 @@
 """Approximate reports within their stated bounds, and the score model's quality."""
 
-import random
-
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tests.oracle import duck
+from tests.sqlcheck import duck
 from ticksift.operators import model as MD
 from ticksift.operators import reports as R
 from ticksift.plans import reports as RP
@@ -65,4 +63,3 @@ def test_score_model_beats_the_mean_on_held_out_authors(spark):
     mae = pred.agg(F.avg(F.abs(F.col("prediction") - F.col(MD.LABEL)))).first()[0]
     base = test.agg(F.avg(F.abs(F.lit(mean) - F.col(MD.LABEL)))).first()[0]
     assert mae < base, (mae, base)
-    assert random is not None

@@ -2,8 +2,6 @@
 
 from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
-
 from ticksift.operators import listing as L
 from ticksift.operators import merge as MG
 from ticksift.operators import scores as SC
@@ -125,4 +123,3 @@ def test_purge_keeps_lookalikes(spark):
     tweets = spark.createDataFrame([_tweet(1, 1, "RT @a x"), _tweet(2, 1, "rt @b"),
                                     _tweet(3, 1, "RT@a"), _tweet(4, 1, None)], TWEETS)
     assert sorted(r.tweet_id for r in MG.purge_retweets(tweets).collect()) == [3, 4]
-    assert F is not None

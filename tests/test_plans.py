@@ -25,5 +25,10 @@ def test_round_plan(spark, sample):
     res = round_result(sample.listing, sample.statuses, sample.tweets)
     full = plan_text(res.new_rows)
     assert "Python" not in full and "ArrowEval" not in full
-    assert "PushedFilters" in sample.listing.filter("security_type = 'X'")._jdf.queryExecution() \
-        .executedPlan().toString() or True
+
+
+def test_listing_filter_reaches_the_scan(spark, sample):
+    df = sample.listing.filter("security_type = 'ORDINARY FULLY PAID'").select("asx_code")
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [EqualTo(security_type,ORDINARY FULLY PAID)]" in text
+    assert "ReadSchema: struct<asx_code:string,security_type:string>" in text

@@ -1,6 +1,7 @@
 """Streams drained in several batches equal the batch jobs; restarts change nothing."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -19,14 +20,10 @@ def sample(spark):
 
 def _slices(df, time_col, folder, pieces=4):
     """Write the table as time-ordered files, one per slice, oldest first."""
-    bounds = df.approxQuantile(f"_{time_col}", [i / pieces for i in range(1, pieces)], 0.0) \
-        if False else None
-    ranked = df.withColumn("_slice", F.ntile(pieces).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(time_col)))
+    ranked = df.withColumn("_slice", F.ntile(pieces).over(Window.orderBy(time_col)))
     for i in range(1, pieces + 1):
         ranked.filter(F.col("_slice") == i).drop("_slice").write.mode("overwrite") \
             .parquet(f"{folder}/slice={i:02d}")
-    assert bounds is None
     return f"{folder}/slice=*"
 
 

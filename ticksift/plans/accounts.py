@@ -158,7 +158,7 @@ def scan_progress(spark: SparkSession, folder: str) -> DataFrame:
     return M.scan_progress(_tables(spark, folder).accounts)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ result SQL
 
 _ID = 'r."user".user_data.id_str'
 

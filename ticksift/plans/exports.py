@@ -34,7 +34,7 @@ def export_accounts_layout(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ result SQL
 
 def _duck_text(name: str, dtype, floats: bool) -> str:
     kind = dtype.typeName()

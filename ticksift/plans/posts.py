@@ -143,7 +143,7 @@ def hits_per_term(spark: SparkSession, folder: str, as_of: datetime = P.DEFAULT_
     return S.hits_per_term(terms, result_pages(_statuses(spark, folder), terms, as_of, n))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ result SQL
 
 _T = status_time("created_at")
 

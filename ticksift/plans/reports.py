@@ -82,7 +82,7 @@ def bot_score_model(spark: SparkSession, folder: str) -> DataFrame:
     return fit_and_predict(profiles, t.score_attempts, t.accounts)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ result SQL
 
 COUNT_TWEETS_SQL = "SELECT count(tweet_id) AS n FROM tweets"
 

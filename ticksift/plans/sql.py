@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL (DuckDB dialect) kept beside the jobs.
+"""Shared fragments of the result SQL (DuckDB dialect) kept beside the jobs.
 
 Each job module states what its query returns as one SQL text over views
 named after the tables; the tests run that text in DuckDB and compare.

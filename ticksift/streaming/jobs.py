@@ -257,10 +257,10 @@ def stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return run_stream_scoring(spark, s, t.accounts, run_dir(spark, "stream_scoring"))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ result SQL
 # The drained streams equal batch queries over the same tables.
 
-def _reference_sql():
+def _result_sql():
     from ticksift.plans.accounts import SCORE_ACCOUNTS_SQL
     from ticksift.plans.sql import ARRIVAL_ORDER, MATCHES_CTE, TERMS_CTE, is_retweet as rt
     dedupe = "SELECT id, min(polled_at) AS polled_at FROM statuses GROUP BY id"
@@ -275,4 +275,4 @@ SELECT term, count(DISTINCT id) AS posts FROM matches GROUP BY term
     return dedupe, hits, SCORE_ACCOUNTS_SQL
 
 
-STREAM_DEDUPE_EXACT_SQL, STREAM_HITS_PER_TERM_SQL, STREAM_SCORING_SQL = _reference_sql()
+STREAM_DEDUPE_EXACT_SQL, STREAM_HITS_PER_TERM_SQL, STREAM_SCORING_SQL = _result_sql()
