@@ -58,7 +58,7 @@ def run_stream_collect(spark: SparkSession, lines: DataFrame, listing: DataFrame
     """
     use_utc(spark)
     store = SnapshotStore(spark, out)
-    terms = listing_terms(listing)
+    terms = spark.read.parquet(store.write(listing_terms(listing), "terms", 0))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_feed_lines(batch).persist()
