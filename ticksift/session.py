@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -76,8 +75,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A new, unused folder for one run of a job, under the shared folder."""
-    path = f"{shared_dir(spark)}/ticksift-runs/{job}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, unused folder for one run of a job, under the shared folder; its first writer creates it."""
+    return f"{shared_dir(spark)}/ticksift-runs/{job}/{uuid.uuid4().hex}"
