@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import ticksift
-from ticksift.llm import cleaning, mixing, simhash
+from ticksift.llm import cleaning, mixing, packing, repeats, simhash
 from ticksift.llm.storage import written
+from ticksift.llm.tokens import tokenizer_path
 
 # Python workers load the package from the driver.
 cloudpickle.register_pickle_by_value(ticksift)
@@ -24,7 +25,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """Drop lines that break a rule, and the documents that lose too much by it."""
     judged = cleaning.clean_lines(docs).filter("kept")
     changed = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
-    return judged.select(*[changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
+    return judged.select(*[(changed[name] if name in changed else F.col("row")[name]).alias(name) for name in docs.columns])
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,6 +35,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
+def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Cut out long passages that occur again; documents left without a word go."""
+    cut = repeats.cut_repeats(docs).filter((F.col("n_removed") == 0) | F.col("kept_text").rlike(mixing.WORD))
+    changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
+    return cut.select(*[(changed[name] if name in changed else F.col("row")[name]).alias(name) for name in docs.columns])
+
+
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or drop documents until the sources have their target weights."""
     copies = mixing.mix_sources(docs).filter("copies > 0").select("doc_id", "copies")
@@ -41,10 +49,17 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return repeated.select(*docs.columns)
 
 
+def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Fill training windows with the ids of related documents."""
+    return packing.pack(docs, tokenizer_path("byte_bpe_50k.json"))
+
+
 STAGES = [
     ("quality rules", quality_rules),
     ("near duplicates", near_duplicates),
+    ("repeated passages", repeated_passages),
     ("source mix", source_mix),
+    ("packing", packed),
 ]
 
 

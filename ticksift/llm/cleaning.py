@@ -59,7 +59,8 @@ def _repeated_words(ids: np.ndarray, n_ids: int, first: np.ndarray) -> np.ndarra
     return np.cumsum(covered)[:-1] > 0
 
 
-def _clean(texts: pa.Array, max_loss: float, with_text: bool) -> dict[str, np.ndarray | pa.Array]:
+def judge(texts: pa.Array, max_loss: float, with_text: bool) -> dict[str, np.ndarray | pa.Array]:
+    """The columns that ``clean_lines`` adds, for one batch of texts."""
     data, offsets = segments.text_bytes(texts)
     starts, ends, first = segments.spans(data, offsets)
     n_words = np.diff(first)
@@ -120,7 +121,7 @@ def clean_lines(docs: DataFrame, text: str = "text", max_loss: float = 0.5,
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in segments.text_slices(batches, "_text", SLICE_BYTES):
-            found = _clean(batch.column("_text"), max_loss, with_text)
+            found = judge(batch.column("_text"), max_loss, with_text)
             yield pa.RecordBatch.from_arrays([batch.column("row"), *map(pa.array, found.values())],
                                              ["row", *found])
 

@@ -39,7 +39,7 @@ def shared_targets(sizes: list[int], weights: list[float], most: float) -> list[
         weight = sum(weights[i] for i in open_)
         full = {i for i in open_ if left * weights[i] / weight > most * sizes[i]}
         for i in full or open_:
-            targets[i] = most * sizes[i] if full else left * weights[i] / weight
+            targets[i] = float(most * sizes[i]) if full else left * weights[i] / weight
         left -= sum(targets[i] for i in full)
         open_ = open_ - full if full else set()
     return targets

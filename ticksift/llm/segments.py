@@ -80,3 +80,9 @@ def lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     starts = starts[starts < len(data)]
     ends = np.append(starts[1:], len(data))
     return starts, ends - (data[ends - 1] == 10)
+
+
+def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that begin at ``starts``, end to end."""
+    before = running(lengths)
+    return values[np.arange(before[-1]) + np.repeat(starts - before[:-1], lengths)]
