@@ -17,16 +17,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticksift.llm import segments
 from ticksift.llm.storage import written
-from ticksift.llm.tokens import Encoder, read_tokenizer, tokenizer_path
+from ticksift.llm.tokens import Encoder, id_column, ids_of, read_tokenizer, tokenizer_path
 
 WINDOW = 2048
-SHARD_TOKENS = 1 << 20
+SHARD_TOKENS = 1 << 19
 SLICE_BYTES = 8 << 20
 
 # BM25's usual constants: how soon repeats of a term stop counting, and how much length matters.
@@ -45,11 +46,6 @@ def _pieces(rows: list[tuple], with_ids: bool) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*arrays, pa.array(data, pa.binary())], NAMES)
 
 
-def _ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = segments.text_bytes(column)
-    return data.view("<u2") if len(data) else data.astype("<u2"), offsets // 2
-
-
 class Shard:
     """An inverted index with BM25 weights over some texts' token ids."""
 
@@ -64,14 +60,14 @@ class Shard:
         order = np.argsort(term, kind="stable")
         self.text, self.weight = text[order], weight[order]
         self.posting = np.searchsorted(term[order], np.arange(len(idf) + 1))
-        self.size = len(lengths)
+        self.size, self.places = len(lengths), np.arange(len(term))
 
     def scores(self, seed: int) -> np.ndarray:
         """Every text's BM25 score for the seed's distinct terms."""
         terms = self.terms[self.first[seed]:self.first[seed + 1]]
         starts, sizes = self.posting[terms], self.posting[terms + 1] - self.posting[terms]
-        return np.bincount(segments.gather(self.text, starts, sizes),
-                           segments.gather(self.weight, starts, sizes), self.size)
+        at = segments.gather(self.places, starts, sizes)
+        return np.bincount(self.text[at], self.weight[at], self.size)
 
 
     def neighbours(self, seed: int) -> list[int]:
@@ -104,14 +100,14 @@ def fill_windows(lengths: np.ndarray, shard: Shard, window: int) -> Iterator[tup
             near = iter(()) if text is None else iter(shard.neighbours(text))
 
 
-def _telling_terms(ids: np.ndarray, bounds: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """The term with the highest weight of each text, or -1."""
-    key, count = np.unique(np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * len(idf) + ids, return_counts=True)
-    text, term = np.divmod(key, len(idf))
-    weight = idf[term] * count / (count + K1)
-    order = np.lexsort((weight, text))
-    last = np.searchsorted(text, np.arange(1, len(bounds))) - 1
-    return np.where(weight[order[last]] > 0, term[order[last]], -1)
+def telling_terms(ids: np.ndarray, bounds: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+    """The rarest term of each text that some other text has too, or -1. No text may be empty."""
+    rarity = np.empty(len(frequency), np.int64)
+    rarest = np.lexsort((np.arange(len(frequency)), -frequency))
+    rarity[rarest] = np.arange(len(frequency))
+    rarity[frequency < 2] = -1
+    best = np.maximum.reduceat(rarity[ids], bounds[:-1])
+    return np.where(best >= 0, rarest[best], -1)
 
 
 def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", window: int = WINDOW,
@@ -130,23 +126,19 @@ def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer))
     terms = Encoder(definition.value).tokenizer.get_vocab_size()
-    if terms > 1 << 16:
-        raise ValueError("the tokenizer must have at most 65,536 ids")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition.value)
         for batch in segments.text_slices(batches, "text", SLICE_BYTES):
-            ids, before = encoder.encode(batch.column("text"))
-            own = pa.Array.from_buffers(pa.large_binary(), batch.num_rows,
-                                        [None, pa.py_buffer(2 * before), pa.py_buffer(ids.astype("<u2"))])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), own.cast(pa.binary())], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), id_column(*encoder.encode(batch.column("text")))],
+                                             ["doc_id", "ids"])
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(terms, np.int64)
         for batch in segments.text_slices(batches, "ids", SLICE_BYTES):
-            ids, bounds = _ids(batch.column("ids"))
-            own = np.unique(np.repeat(np.arange(batch.num_rows), np.diff(bounds)) * terms + ids)
-            total += np.bincount(own % terms, minlength=terms)
+            ids, bounds = ids_of(batch.column("ids"))
+            own = pc.unique(pa.array(np.repeat(np.arange(batch.num_rows), np.diff(bounds)) * terms + ids))
+            total += np.bincount(own.to_numpy() % terms, minlength=terms)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["term", "n"])
 
@@ -164,7 +156,7 @@ def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text
     def whole_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 32
         for batch in segments.text_slices(batches, "ids", SLICE_BYTES):
-            ids, bounds = _ids(batch.column("ids"))
+            ids, bounds = ids_of(batch.column("ids"))
             rows = []
             for doc, first, last in zip(batch.column("doc_id").to_pylist(), bounds[:-1], bounds[1:]):
                 for at in range(first, last - window + 1, window):
@@ -174,29 +166,28 @@ def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text
 
     def cut_rests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in segments.text_slices(batches, "ids", SLICE_BYTES):
-            ids, bounds = _ids(batch.column("ids"))
+            ids, bounds = ids_of(batch.column("ids"))
             lengths = np.diff(bounds)
             sizes = lengths % window
             own = np.flatnonzero(sizes)
             rest = segments.gather(ids, bounds[1:][own] - sizes[own], sizes[own])
             cuts = segments.running(sizes[own])
-            data = pa.Array.from_buffers(pa.large_binary(), len(own), [None, pa.py_buffer(2 * cuts), pa.py_buffer(rest)])
-            lead = _telling_terms(rest, cuts, idf) if len(own) else own
+            lead = telling_terms(rest, cuts, frequency) if len(own) else own
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(own)), pa.array(lengths[own]), data.cast(pa.binary()),
+                [batch.column("doc_id").take(pa.array(own)), pa.array(lengths[own]), id_column(rest, cuts),
                  pa.array(lead)], ["doc_id", "doc_tokens", "ids", "lead"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = pa.Table.from_batches(found) if (found := list(batches)) else None
         if own is None or not own.num_rows:
             return
-        ids, bounds = _ids(own.column("ids"))
+        ids, bounds = ids_of(own.column("ids"))
         lengths = np.diff(bounds)
-        docs, totals = own.column("doc_id").to_pylist(), own.column("doc_tokens").to_pylist()
+        keys, totals = own.column("doc_id").to_pylist(), own.column("doc_tokens").to_pylist()
         sequence, rows = TaskContext.get().partitionId() << 32, []
         shard = Shard(ids, bounds, idf, mean_length)
         for k, place, at, first, last in fill_windows(lengths, shard, window):
-            rows.append((docs[at], totals[at] - int(lengths[at]) + first, last - first, totals[at],
+            rows.append((keys[at], totals[at] - int(lengths[at]) + first, last - first, totals[at],
                          2 * (sequence + k) + 1, place, ids[bounds[at] + first:bounds[at] + last]))
         yield _pieces(rows, with_ids)
 

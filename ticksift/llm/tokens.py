@@ -1,8 +1,8 @@
 """Token ids of text columns, by a tokenizer file of the tokenizers library.
 
-Splitting a text before white space that follows a visible character changes no
-token, as the tokenizers used here never join what such white space parts. So
-each batch is cut there and every distinct piece is encoded once.
+The tokenizers used here never join a visible character to white space after it,
+nor a letter to a full stop, comma, exclamation or question mark after it. So
+texts are cut there, and a task encodes each distinct piece once.
 """
 
 from __future__ import annotations
@@ -18,6 +18,13 @@ from ticksift.llm import segments
 
 END_ID = 1
 
+# A task forgets the pieces it has encoded when there are more than this many.
+KNOWN_PIECES = 1_000_000
+
+LETTER = np.zeros(256, bool)
+LETTER[65:91] = LETTER[97:123] = True
+MARK = np.isin(np.arange(256), np.frombuffer(b".,!?", np.uint8))
+
 
 def tokenizer_path(name: str) -> str:
     """A tokenizer file in the folder that TOKENIZER_DIR names."""
@@ -30,6 +37,20 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
+def id_column(ids: np.ndarray, before: np.ndarray) -> pa.Array:
+    """Each text's ids as little-endian 16-bit integers, the form in which tables hold them."""
+    if ids.max(initial=0) >= 1 << 16:
+        raise ValueError("the tokenizer must have at most 65,536 ids")
+    return pa.Array.from_buffers(pa.large_binary(), len(before) - 1, [
+        None, pa.py_buffer(2 * before), pa.py_buffer(ids.astype("<u2"))]).cast(pa.binary())
+
+
+def ids_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of such a column and the number of ids before each text."""
+    data, offsets = segments.text_bytes(column)
+    return np.frombuffer(data.tobytes(), "<u2"), offsets // 2
+
+
 class Encoder:
     """Encodes text columns; strings of special tokens in a text are ordinary text."""
 
@@ -37,6 +58,24 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.before = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _look_up(self, pieces: list[str]) -> np.ndarray:
+        """The numbers of the pieces, after encoding those that are new."""
+        if len(self.known) > KNOWN_PIECES:
+            self._forget()
+        new = [piece for piece in pieces if piece not in self.known]
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
+        self.ids = np.concatenate([self.ids, ids])
+        self.before = np.concatenate([self.before, self.before[-1] + np.cumsum(sizes)])
+        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
 
     def encode(self, texts: pa.Array, end: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end``, and the number of ids before each text."""
@@ -47,17 +86,15 @@ class Encoder:
             # Two-byte characters from U+00C0 on are visible; other ones may be white space.
             seen = (data > 32) & (data < 127)
             seen[1:] |= (data[1:] >= 128) & (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
-            cut[1:-1] |= ((data[1:] == 32) | (data[1:] == 10)) & seen[:-1]
+            cut[1:-1] |= ((data[1:] == 32) | (data[1:] == 10)) & seen[:-1] | MARK[data[1:]] & LETTER[data[:-1]]
         bounds = np.flatnonzero(cut)
         parts = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1,
                                       [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
         coded = parts.dictionary_encode()
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        known = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
-        at = coded.indices.to_numpy(zero_copy_only=False)
-        flat = segments.gather(known, segments.running(sizes)[:-1][at], sizes[at])
-        inner = segments.running(sizes[at])[np.searchsorted(bounds, offsets)]
+        at = self._look_up(coded.dictionary.to_pylist())[coded.indices.to_numpy(zero_copy_only=False)]
+        sizes = np.diff(self.before)[at]
+        flat = segments.gather(self.ids, self.before[at], sizes)
+        inner = segments.running(sizes)[np.searchsorted(bounds, offsets)]
         before = inner + np.arange(len(inner))
         out = np.full(before[-1], end, np.uint32)
         own = np.ones(before[-1], bool)
