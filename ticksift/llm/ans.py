@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticksift.llm import segments
-from ticksift.llm.storage import read_files, write_records
-from ticksift.llm.tokens import Encoder, read_tokenizer, tokenizer_path
+from ticksift.llm.storage import read_files, write_records, written
+from ticksift.llm.tokens import Encoder, id_column, ids_of, read_tokenizer, tokenizer_path
 from ticksift.session import run_dir
 
 # Frequencies add up to 2^20. A lane's state stays in [2^31, 2^63) and gives off 32 bits at a time.
@@ -33,7 +33,8 @@ FILE_IDS = 1 << 23
 SLICE_BYTES = 8 << 20
 
 # Magic, part, ids before, ids, lanes, words, documents; then the checksum of what follows.
-HEADER = struct.Struct("<4sIQIIIII")
+HEADER = "<4sIQIIIII"
+HEADER_BYTES = struct.calcsize(HEADER)
 MAGIC = b"rANS"
 
 
@@ -92,22 +93,22 @@ def pack_block(codec: Codec, part: int, before: int, ids: np.ndarray, docs: np.n
     """
     state, words = codec.encode(ids)
     body = docs.astype("<i8").tobytes() + state.astype("<u8").tobytes() + words.astype("<u4").tobytes()
-    return HEADER.pack(MAGIC, part, before, len(ids), len(state), len(words), len(docs), zlib.crc32(body)) + body
+    return struct.pack(HEADER, MAGIC, part, before, len(ids), len(state), len(words), len(docs), zlib.crc32(body)) + body
 
 
 def unpack_blocks(codec: Codec, data: bytes) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Part, ids before, ids and documents of each block of a file."""
     at = 0
     while at < len(data):
-        magic, part, before, n, lanes, n_words, n_docs, check = HEADER.unpack_from(data, at)
-        body = memoryview(data)[at + HEADER.size:at + HEADER.size + 24 * n_docs + 8 * lanes + 4 * n_words]
+        magic, part, before, n, lanes, n_words, n_docs, check = struct.unpack_from(HEADER, data, at)
+        body = memoryview(data)[at + HEADER_BYTES:at + HEADER_BYTES + 24 * n_docs + 8 * lanes + 4 * n_words]
         if magic != MAGIC or zlib.crc32(body) != check:
             raise ValueError(f"damaged block at byte {at}")
         docs = np.frombuffer(body, "<i8", 3 * n_docs).reshape(-1, 3)
         state = np.frombuffer(body, "<u8", lanes, 24 * n_docs)
         words = np.frombuffer(body, "<u4", n_words, 24 * n_docs + 8 * lanes)
         yield part, before, codec.decode(state, words, n), docs
-        at += HEADER.size + len(body) + 1
+        at += HEADER_BYTES + len(body) + 1
 
 
 def write_ids(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id", text: str = "text") -> np.ndarray:
@@ -122,15 +123,22 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id", t
     terms = Encoder(definition.value).tokenizer.get_vocab_size()
     table = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
-    def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, total = Encoder(definition.value), np.zeros(terms, np.int64)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(definition.value)
         for batch in segments.text_slices(batches, "text", SLICE_BYTES):
-            total += np.bincount(encoder.encode(batch.column("text"))[0], minlength=terms)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), id_column(*encoder.encode(batch.column("text")))],
+                                             ["doc_id", "ids"])
+
+    def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(terms, np.int64)
+        for batch in segments.text_slices(batches, "ids", SLICE_BYTES):
+            total += np.bincount(ids_of(batch.column("ids"))[0], minlength=terms)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["id", "n"])
 
+    encoded = written(table.mapInArrow(encode, "doc_id long, ids binary"), "token-ids", compression="zstd")
     # As many rows as the vocabulary has ids, at most.
-    found = (table.select("text").mapInArrow(count_ids, "id long, n long")
+    found = (encoded.select("ids").mapInArrow(count_ids, "id long, n long")
              .groupBy("id").agg(F.sum("n").alias("n")).collect())
     counts = np.zeros(terms, np.int64)
     counts[[row.id for row in found]] = [row.n for row in found]
@@ -139,11 +147,10 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id", t
                           "id long, frequency long").coalesce(1).write.parquet(f"{path}/frequencies")
     shared = spark.sparkContext.broadcast(frequencies)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, codec, part = Encoder(definition.value), Codec(shared.value), TaskContext.get().partitionId()
-        before = 0
-        for batch in segments.text_slices(batches, "text", SLICE_BYTES):
-            ids, bounds = encoder.encode(batch.column("text"))
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec, part, before = Codec(shared.value), TaskContext.get().partitionId(), 0
+        for batch in segments.text_slices(batches, "ids", SLICE_BYTES):
+            ids, bounds = ids_of(batch.column("ids"))
             known = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
             keys = batch.column("doc_id").fill_null(0).to_numpy()
             for at in range(0, len(ids), BLOCK_IDS):
@@ -157,8 +164,8 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id", t
                 before += end - at
 
     files = max(1, round(int(counts.sum()) / FILE_IDS))
-    ordered = table.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    write_records(ordered.mapInArrow(encode, "block binary"), f"{path}/blocks")
+    ordered = encoded.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", F.xxhash64("ids"))
+    write_records(ordered.mapInArrow(compress, "block binary"), f"{path}/blocks")
     return frequencies
 
 
@@ -210,8 +217,8 @@ def _file_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for data in batch.column("content"):
             view, at, total, part = data.as_buffer(), 0, 0, 0
             while at < view.size:
-                _, part, _, n, lanes, n_words, n_docs, _ = HEADER.unpack_from(view, at)
-                total, at = total + n, at + HEADER.size + 24 * n_docs + 8 * lanes + 4 * n_words + 1
+                _, part, _, n, lanes, n_words, n_docs, _ = struct.unpack_from(HEADER, view, at)
+                total, at = total + n, at + HEADER_BYTES + 24 * n_docs + 8 * lanes + 4 * n_words + 1
             yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([total])], ["part", "n"])
 
 

@@ -15,14 +15,14 @@ def written(table: DataFrame, name: str, compression: str = "snappy") -> DataFra
     return spark.read.schema(table.schema).parquet(path)
 
 
-def write_records(records: DataFrame, path: str) -> None:
+def write_records(records: DataFrame, path: str, compression: str = "none") -> None:
     """Write the one column of binary records to files, each record followed by a line feed.
 
     Spark's text writer passes bytes through unchanged, so the files can be of
     any format whose records may end with a line feed. Each partition makes one
     file, on any file system that Spark can write.
     """
-    records.select(records[0].cast("string").alias("value")).write.text(path)
+    records.select(records[0].cast("string").alias("value")).write.text(path, compression=compression)
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
