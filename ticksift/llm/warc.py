@@ -8,6 +8,7 @@ responses only.
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,7 +20,6 @@ from ticksift.session import run_dir
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "urn:page:"
-FILE_BYTES = 32 << 20
 DATE = "2024-01-01T00:00:00Z"
 
 # The digits of base 32 as Spark's conv() writes them, and as digests do.
@@ -56,13 +56,12 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
-    """Write one WARC 1.1 record per page, in files of about 32 MiB of payload.
+    """Write one WARC 1.1 record per page, in files compressed with gzip.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; null html is an empty
     payload, a null id or url an empty field. Other columns are ignored.
     """
-    total = pages.agg(F.coalesce(F.sum(F.octet_length("html")), F.lit(0))).first()[0]
-    record = resolve_revisits(pages, min_bytes).repartition(max(1, round(total / FILE_BYTES)), "page_id", "digest")
+    record = resolve_revisits(pages, min_bytes)
     revisit = F.col("refers_to").isNotNull()
     text = lambda value: F.coalesce(F.regexp_replace(F.col(value).cast("string"), r"[\r\n]+", " "), F.lit(""))
     # The HTTP header of a revisit keeps the length of the payload that it stands for.
@@ -79,7 +78,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
         F.length(http) + F.when(revisit, 0).otherwise(F.col("n_bytes")), F.lit("\r\n\r\n"), http)
     body = F.when(revisit, F.lit(b"")).otherwise(F.col("payload"))
     # A record ends with two line breaks; the writer adds the last character.
-    write_records(record.select(F.concat(header.cast("binary"), body, F.lit(b"\r\n\r")).alias("record")), path)
+    write_records(record.select(F.concat(header.cast("binary"), body, F.lit(b"\r\n\r")).alias("record")), path, "gzip")
 
 
 def _fields(block: bytes) -> dict[str, str]:
@@ -100,8 +99,8 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
         digits = field.removeprefix(f"<{RECORD_ID}").removesuffix(">")
         return int(digits) if digits else None
 
-    def records(data: memoryview) -> Iterator[dict]:
-        whole, at = bytes(data), 0
+    def records(data: pa.Buffer) -> Iterator[dict]:
+        whole, at = gzip.decompress(data), 0
         while at < len(whole):
             end = whole.index(b"\r\n\r\n", at)
             head, start = _fields(whole[at:end]), end + 4
@@ -119,7 +118,7 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
         for batch in batches:
             for data in batch.column("content"):
                 some = []
-                for record in records(memoryview(data.as_buffer())):
+                for record in records(data.as_buffer()):
                     some.append(record)
                     if len(some) == 1000:
                         yield pa.RecordBatch.from_pylist(some, schema)
