@@ -137,7 +137,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     sample = (measured.join(known, "doc_id").select("stats", "label", "doc_id")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most_rows).toArrow())
     values = sample.column("stats").combine_chunks().flatten().to_numpy(zero_copy_only=False) if len(sample) else np.zeros(0)
-    trees = grow(values.reshape(len(sample), -1), sample.column("label").to_numpy().astype(float))
+    trees = grow(values.reshape(len(sample), -1 if len(sample) else 1), sample.column("label").to_numpy().astype(float))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
