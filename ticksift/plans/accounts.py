@@ -127,7 +127,7 @@ def run_incremental_scoring(spark: SparkSession, accounts: DataFrame, attempts:
     runs = 0
     while max_runs is None or runs < max_runs:
         current = accounts if run == 0 else store.read("accounts", run - 1, ACCOUNTS)
-        taken = store.read_parts("taken", ACCOUNTS.__class__([ACCOUNTS["user_id"]]))
+        taken = store.read_parts("taken", ACCOUNTS.__class__([ACCOUNTS["user_id"]]), upto=run)
         candidates = (current.join(has_attempt, "user_id", "left_semi")
                       .join(taken, "user_id", "left_anti"))
         batch = SC.sample_pending(candidates, n, seed + run)

@@ -44,7 +44,8 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None],
 def run_complete(stream: DataFrame, out: str, checkpoint: str) -> int | None:
     """Run an aggregating stream in complete mode, writing each batch's full result.
 
-    Returns the last batch id written (its result is at ``out/v=<id>``).
+    Returns the last batch id written (its result is at ``out/v=<id>``), also
+    when a restart finds nothing new, or None if there is no result yet.
     """
     def write(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{out}/v={batch_id}")
@@ -52,5 +53,7 @@ def run_complete(stream: DataFrame, out: str, checkpoint: str) -> int | None:
     query = (stream.writeStream.outputMode("complete").foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    progress = query.lastProgress
-    return None if progress is None else progress.get("batchId")
+    session = stream.sparkSession
+    written = session.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out}/v=*/_SUCCESS")
+    found = written.getFileSystem(session.sparkContext._jsc.hadoopConfiguration()).globStatus(written)
+    return max((int(file.getPath().getParent().getName().removeprefix("v=")) for file in found or ()), default=None)
