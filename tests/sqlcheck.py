@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ("listing", "statuses", "feed_lines", "tweets", "accounts", "score_attempts")
+TABLES = ("listing", "statuses", "feed_lines", "tweets", "accounts", "score_attempts",
+          "search_results")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -55,6 +55,12 @@ STATUS = _struct([
 # The archive: one post record per poll, with the time it was fetched.
 POLLED_STATUS = T.StructType(STATUS.fields + [T.StructField("polled_at", TS, True)])
 
+# What recorded searches returned: one row per post, or one without a post.
+SEARCH_RESULTS = _struct([
+    ("result_id", L), ("round", L), ("search_term", S), ("searched_at", TS), ("tries", L), ("error", S),
+    ("post", STATUS),
+])
+
 # Raw lines received from the live search feed.
 FEED_LINES = _struct([("line_id", L), ("received_at", TS), ("line", S)])
 
@@ -131,4 +137,5 @@ TABLE_SCHEMAS = {
     "tweets": TWEETS,
     "accounts": ACCOUNTS,
     "score_attempts": SCORE_ATTEMPT,
+    "search_results": SEARCH_RESULTS,
 }

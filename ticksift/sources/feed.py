@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,16 +24,52 @@ def parsed_line(line: Column) -> Column:
     return F.from_json(line, _PARSE_SCHEMA, _PARSE_OPTIONS)
 
 
+def _with_raw_texts(dtype: T.DataType) -> T.DataType:
+    """The same layout with every text field left as it stands in the line."""
+    if isinstance(dtype, T.StringType):
+        return T.VariantType()
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_with_raw_texts(dtype.elementType))
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _with_raw_texts(f.dataType)) for f in dtype.fields])
+    return dtype
+
+
+def _texts_are_text(value: Column, dtype: T.DataType) -> Column | None:
+    """Whether all text fields below ``value`` hold text or nothing; None if there are none."""
+    if isinstance(dtype, T.VariantType):
+        return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
+    if isinstance(dtype, T.ArrayType):
+        inner = _texts_are_text(F.lit(None), dtype.elementType)
+        if inner is None:
+            return None
+        return F.coalesce(F.forall(value, lambda x: _texts_are_text(x, dtype.elementType)), F.lit(True))
+    if isinstance(dtype, T.StructType):
+        found = [_texts_are_text(value[f.name], f.dataType) for f in dtype.fields]
+        found = [c for c in found if c is not None]
+        return reduce(lambda a, b: a & b, found) if found else None
+    return None
+
+
+_RAW_TEXTS = _with_raw_texts(STATUS)
+
+
 def line_reason(line: Column, parsed: Column) -> Column:
     """'not_json', 'not_object', 'bad_type', 'missing_field' or 'ok' for one line.
 
-    The strict checks only run for lines the post parser already refused.
+    The post parser alone is too lenient: it ignores whatever follows the first
+    value, takes a list of one post for a post, and turns numbers and objects
+    into text. So the line must also be exactly one JSON value, an object, and
+    hold text where the layout has text. A repeated field name is not JSON here.
     """
+    only = F.concat(F.lit("["), line, F.lit("]"))
+    is_json = F.try_parse_json(only).isNotNull() & (F.json_array_length(only) == 1)
+    raw = F.from_json(line, _RAW_TEXTS)
     refused = parsed.isNull() | parsed["_corrupt_record"].isNotNull()
     missing = parsed["id"].isNull() | parsed["id_str"].isNull() | parsed["user"].isNull()
-    return (F.when(refused & F.try_parse_json(line).isNull(), F.lit("not_json"))
-            .when(refused & F.json_object_keys(line).isNull(), F.lit("not_object"))
-            .when(refused, F.lit("bad_type"))
+    return (F.when(~F.coalesce(is_json, F.lit(False)), F.lit("not_json"))
+            .when(F.json_object_keys(line).isNull(), F.lit("not_object"))
+            .when(refused | ~_texts_are_text(raw, _RAW_TEXTS), F.lit("bad_type"))
             .when(missing, F.lit("missing_field"))
             .otherwise(F.lit("ok")))
 
@@ -44,9 +82,3 @@ def parse_feed_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     return (with_parsed.withColumn("reason", reason)
             .withColumn("post", F.when(F.col("reason") == "ok", post))
             .drop("_p"))
-
-
-def feed_statuses(parsed: DataFrame, time_col: str = "received_at") -> DataFrame:
-    """Valid feed posts as status rows, with ``polled_at`` = the time they were received."""
-    return (parsed.filter(F.col("reason") == "ok")
-            .select("post.*", F.col(time_col).alias("polled_at")))

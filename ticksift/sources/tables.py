@@ -1,4 +1,4 @@
-"""Read the six project tables from a folder of Parquet files, schemas declared."""
+"""Read the project's tables from a folder of Parquet files, schemas declared."""
 
 from __future__ import annotations
 
@@ -45,6 +45,10 @@ class TableFolder:
     def accounts(self) -> DataFrame:
         return self.read("accounts")
 
+    @property
+    def search_results(self) -> DataFrame:
+        return self.read("search_results")
+
     @property
     def score_attempts(self) -> DataFrame:
         return self.read("score_attempts")

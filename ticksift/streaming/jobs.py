@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,15 +10,15 @@ from ticksift.functions import is_retweet, status_time
 from ticksift.operators.listing import listing_terms
 from ticksift.operators.merge import new_authors
 from ticksift.operators.ordering import first_by
-from ticksift.operators.posts import arrival_order
+from ticksift.operators.posts import arrival_order, filter_language, recent_window, with_created
 from ticksift.operators.scores import earliest_attempt, pending_users, score_accounts
-from ticksift.operators.search import match_terms
-from ticksift.plans.collection import (qualifying_matches, result_pages, staged_rows,
-                                       stored_candidates)
+from ticksift.operators.search import match_terms, page_order
+from ticksift.plans import sql
+from ticksift.plans.collection import staged_rows
 from ticksift.schemas import (ACCOUNTS, FEED_LINES, POLLED_STATUS, SCORE_ATTEMPT,
                               TWEET_COLUMNS, TWEETS)
 from ticksift.session import run_dir, use_utc
-from ticksift.sources.feed import feed_statuses, parse_feed_lines
+from ticksift.sources.feed import parse_feed_lines
 from ticksift.sources.store import SnapshotStore
 from ticksift.sources.tables import TableFolder
 from ticksift.streaming.common import (STATE_STORE, run_batches, run_complete, table_glob,
@@ -27,9 +27,9 @@ from ticksift.streaming.common import (STATE_STORE, run_batches, run_complete, t
 _IDS = T.StructType([T.StructField("tweet_id", T.LongType())])
 
 
-def _stored_ids(store: SnapshotStore, base: DataFrame | None, batch_id: int) -> DataFrame:
+def _stored_ids(store: SnapshotStore, base: DataFrame, batch_id: int) -> DataFrame:
     earlier = store.read_parts("tweets_added", TWEETS, upto=batch_id).select("tweet_id")
-    return earlier if base is None else base.select("tweet_id").unionByName(earlier)
+    return base.select("tweet_id").unionByName(earlier)
 
 
 def _known_accounts(store: SnapshotStore, accounts: DataFrame, batch_id: int) -> DataFrame:
@@ -37,44 +37,55 @@ def _known_accounts(store: SnapshotStore, accounts: DataFrame, batch_id: int) ->
         store.read_parts("accounts_added", ACCOUNTS, upto=batch_id).select("user_id"))
 
 
-def _store_batch(store: SnapshotStore, chosen: DataFrame, tweets: DataFrame | None,
-                 accounts: DataFrame, batch_id: int) -> None:
-    """Append the unseen posts of a batch and register all authors of the filtered batch."""
-    new = chosen.join(_stored_ids(store, tweets, batch_id), "tweet_id", "left_anti")
-    store.append_part(new.select(*TWEET_COLUMNS), "tweets_added", batch_id)
-    store.append_part(new_authors(_known_accounts(store, accounts, batch_id),
-                                  chosen.select("user_id")), "accounts_added", batch_id)
+def carried_terms(posts: DataFrame, terms: DataFrame, lang: str = "en") -> DataFrame:
+    """(row, term) pairs of rows in ``lang`` created no later than they were polled; any age."""
+    posts = with_created(filter_language(posts, lang))
+    return match_terms(posts.filter(recent_window(F.col("created_ts"), F.col("polled_at"), None)), terms)
+
+
+def acceptable(matches: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Matches flattened under their term, without retweets and rows that cannot be stored."""
+    return staged_rows(matches, group=keep).filter(F.col("reason").isNull() & ~F.col("is_retweet"))
 
 
 # ----------------------------------------------------------- feed collection
 
 def run_stream_collect(spark: SparkSession, lines: DataFrame, listing: DataFrame,
                        tweets: DataFrame, accounts: DataFrame, out: str,
-                       n: int = 300) -> DataFrame:
-    """Parse, match, drop retweets and merge the feed, one collection round per micro-batch.
+                       n: int | None = None) -> DataFrame:
+    """Parse, match, drop retweets and merge the feed, batch by batch.
 
-    A batch's ``as_of`` is its latest receive time, with no recency cut, so
-    late posts are accepted. Bad lines go to a quarantine part per batch.
+    Every line is judged by itself, and a post is stored as its first
+    qualifying line gives it, so the result does not depend on the batches. Bad
+    lines go to a quarantine part per batch. With ``n``, a batch considers only
+    the ``n`` newest posts of each term; how many it cut is written to ``cut``.
     """
     use_utc(spark)
     store = SnapshotStore(spark, out)
     terms = spark.read.parquet(store.write(listing_terms(listing), "terms", 0))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_feed_lines(batch).persist()
-        try:
-            store.append_part(parsed.filter(F.col("reason") != "ok")
-                              .select("line_id", "received_at", "line", "reason"),
-                              "quarantine", batch_id)
-            posts = feed_statuses(parsed)
-            as_of = posts.agg(F.max("polled_at")).first()[0]
-            chosen = spark.createDataFrame([], TWEETS)
-            if as_of is not None:
-                staged = staged_rows(result_pages(posts, terms, as_of, n, days=None))
-                chosen = stored_candidates(staged).select(*TWEET_COLUMNS)
-            _store_batch(store, chosen, tweets, accounts, batch_id)
-        finally:
-            parsed.unpersist()
+        parsed = spark.read.parquet(store.append_part(parse_feed_lines(batch), "parsed", batch_id))
+        store.append_part(parsed.filter(F.col("reason") != "ok")
+                          .select("line_id", "received_at", "line", "reason"), "quarantine", batch_id)
+        posts = parsed.filter(F.col("reason") == "ok").select(
+            "line_id", F.col("received_at").alias("polled_at"), "post.*")
+        matches = carried_terms(posts, terms)
+        if n is not None:
+            newest = Window.partitionBy("term").orderBy(*page_order())
+            matches = matches.withColumn("place", F.dense_rank().over(newest))
+            store.append_part(matches.filter(F.col("place") > n).groupBy("term")
+                              .agg(F.count_distinct("id").alias("posts")), "cut", batch_id)
+            matches = matches.filter(F.col("place") <= n)
+        first = first_by(acceptable(matches, ("line_id",)), ["tweet_id"],
+                         [F.col("line_id"), F.col("position"), F.col("search_term")])
+        chosen = spark.read.schema(TWEETS).parquet(
+            store.append_part(first.select(*TWEET_COLUMNS), "chosen", batch_id))
+        new = chosen.join(_stored_ids(store, tweets, batch_id), "tweet_id", "left_anti")
+        store.append_part(new.select(*TWEET_COLUMNS), "tweets_added", batch_id)
+        # From all chosen posts, so that a stop between the two writes loses no author.
+        store.append_part(new_authors(_known_accounts(store, accounts, batch_id), chosen),
+                          "accounts_added", batch_id)
 
     run_batches(lines, handle, f"{out}/checkpoint")
     return store.read_parts("tweets_added", TWEETS)
@@ -197,18 +208,15 @@ def stream_hits_per_term(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_stream_register_authors(spark: SparkSession, statuses: DataFrame, listing: DataFrame,
                                 accounts: DataFrame, out: str) -> DataFrame:
-    """Store each batch's qualifying posts first-write-wins and register all their authors."""
+    """Register the author of every row that qualifies, whatever other polls of the post say."""
     use_utc(spark)
     store = SnapshotStore(spark, out)
-    terms = listing_terms(listing)
+    terms = spark.read.parquet(store.write(listing_terms(listing), "terms", 0))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        as_of = batch.agg(F.max("polled_at")).first()[0]
-        chosen = spark.createDataFrame([], TWEETS)
-        if as_of is not None:
-            matches = qualifying_matches(batch, terms, as_of, days=None)
-            chosen = stored_candidates(staged_rows(matches)).select(*TWEET_COLUMNS)
-        _store_batch(store, chosen, None, accounts, batch_id)
+        authors = acceptable(carried_terms(batch, terms))
+        store.append_part(new_authors(_known_accounts(store, accounts, batch_id), authors),
+                          "accounts_added", batch_id)
 
     run_batches(statuses, handle, f"{out}/checkpoint")
     return accounts.select(*ACCOUNTS.fieldNames()).unionByName(
@@ -276,3 +284,17 @@ SELECT term, count(DISTINCT id) AS posts FROM matches GROUP BY term
 
 
 STREAM_DEDUPE_EXACT_SQL, STREAM_HITS_PER_TERM_SQL, STREAM_SCORING_SQL = _result_sql()
+
+STREAM_REGISTER_AUTHORS_SQL = f"""
+WITH {sql.TERMS_CTE},
+carrying AS (
+  SELECT * FROM statuses s
+  WHERE lang = 'en' AND {sql.status_time('created_at')} <= polled_at AND NOT {sql.is_retweet('text')}
+    AND list_has_any(list_transform(entities.symbols, lambda x: {sql.ascii_upper('x.text')}),
+                     (SELECT list({sql.ascii_upper('substr(term, 2)')}) FROM terms))),
+flat AS (SELECT {sql.flat_sql('c', 'NULL::VARCHAR')} FROM carrying c)
+SELECT * FROM accounts
+UNION ALL BY NAME
+SELECT DISTINCT user_id FROM flat
+WHERE {sql.reason_sql()} IS NULL AND user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM accounts)
+"""
