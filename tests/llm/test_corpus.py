@@ -99,7 +99,7 @@ def test_cut_repeats(docs, empty):
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_don_t_change_tokens(file):
     encoder = tokens.Encoder(tokens.read_tokenizer(tokens.tokenizer_path(file)))
-    rng, letters = np.random.default_rng(3), list("ab'1 \n\t\r.,!é 　ñΣ́日×")
+    rng, letters = np.random.default_rng(3), list("ab'1 \n\t\r.,!;$*é 　ñΣ́日×")
     texts = [t or "" for t in TEXTS] + ["".join(rng.choice(letters, rng.integers(1, 40))) for _ in range(500)]
     ids, before = encoder.encode(texts and tokens.pa.array(texts))
     for k, text in enumerate(texts):

@@ -1,7 +1,7 @@
 """Token ids of text columns, by a tokenizer file of the tokenizers library.
 
 The tokenizers used here never join a visible character to white space after it,
-nor a letter to a full stop, comma, exclamation or question mark after it. So
+nor a letter to a mark such as a full stop after it, other than an apostrophe. So
 texts are cut there, and a task encodes each distinct piece once.
 """
 
@@ -23,7 +23,7 @@ KNOWN_PIECES = 1_000_000
 
 LETTER = np.zeros(256, bool)
 LETTER[65:91] = LETTER[97:123] = True
-MARK = np.isin(np.arange(256), np.frombuffer(b".,!?", np.uint8))
+MARK = np.isin(np.arange(256), np.frombuffer(b".,!?;:#$%&*", np.uint8))
 
 
 def tokenizer_path(name: str) -> str:
@@ -70,9 +70,9 @@ class Encoder:
             self._forget()
         new = [piece for piece in pieces if piece not in self.known]
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
+        ids = np.fromiter(chain.from_iterable(x.ids for x in found), np.uint32, int(sizes.sum()))
         self.ids = np.concatenate([self.ids, ids])
         self.before = np.concatenate([self.before, self.before[-1] + np.cumsum(sizes)])
         return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
@@ -91,7 +91,7 @@ class Encoder:
         parts = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1,
                                       [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
         coded = parts.dictionary_encode()
-        at = self._look_up(coded.dictionary.to_pylist())[coded.indices.to_numpy(zero_copy_only=False)]
+        at = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy(zero_copy_only=False)]
         sizes = np.diff(self.before)[at]
         flat = segments.gather(self.ids, self.before[at], sizes)
         inner = segments.running(sizes)[np.searchsorted(bounds, offsets)]
