@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ticksift.operators.scores import earliest_attempt
 
-FEATURES = ("log_followers", "log_friends", "log_statuses", "log_posts", "follow_ratio",
+FEATURES = ("log_followers", "log_friends", "log_statuses", "log_posts",
             "verified_flag", "default_image_flag")
 LABEL = "label"
 
@@ -25,7 +25,6 @@ def profile_features(profiles: DataFrame) -> DataFrame:
         log1p("friends_count").alias("log_friends"),
         log1p("statuses_count").alias("log_statuses"),
         log1p("posts").alias("log_posts"),
-        (log1p("followers_count") - log1p("friends_count")).alias("follow_ratio"),
         F.coalesce(F.col("verified").cast("double"), F.lit(0.0)).alias("verified_flag"),
         F.coalesce(F.col("default_profile_image").cast("double"), F.lit(0.0))
         .alias("default_image_flag"))
@@ -38,7 +37,7 @@ def score_labels(attempts: DataFrame) -> DataFrame:
     return earliest_attempt(ok).select("user_id", value.alias(LABEL))
 
 
-def fit_score_model(training: DataFrame, seed: int = 7) -> PipelineModel:
+def fit_score_model(training: DataFrame) -> PipelineModel:
     """A linear model on the profile features, fitted by distributed least squares.
 
     The profile signal is weak (follower counts and the default image carry
@@ -58,11 +57,10 @@ def predict_scores(model: PipelineModel, features: DataFrame) -> DataFrame:
                                           F.lit(1.0)).alias("predicted"))
 
 
-def bot_score_model(profiles: DataFrame, attempts: DataFrame, accounts: DataFrame,
-                    seed: int = 7) -> DataFrame:
+def bot_score_model(profiles: DataFrame, attempts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Train on labelled authors, predict for pending accounts that have a profile."""
     feats = profile_features(profiles)
-    model = fit_score_model(feats.join(score_labels(attempts), "user_id"), seed)
+    model = fit_score_model(feats.join(score_labels(attempts), "user_id"))
     targets = feats.join(accounts.filter(F.col("id_str").isNull()).select("user_id"),
                          "user_id", "left_semi")
     return predict_scores(model, targets)

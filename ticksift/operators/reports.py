@@ -60,10 +60,10 @@ def top_authors_per_term(tweets: DataFrame, k: int = 10) -> DataFrame:
 
 
 def carried_terms(tweets: DataFrame, terms: DataFrame) -> DataFrame:
-    """(tweet_id, term) for every listed term a stored post carries in its cashtags."""
+    """(tweet_id, term) for every listed term a stored post carries in its cashtags; repeated posts repeat."""
     keys = F.array_distinct(F.transform(F.col("cashtags"), ascii_upper))
     return (tweets.select("tweet_id", F.explode(keys).alias("_key"))
-            .join(term_keys(terms), "_key").select("tweet_id", "term").distinct())
+            .join(term_keys(terms), "_key").select("tweet_id", "term"))
 
 
 def co_mentioned_terms(tweets: DataFrame, terms: DataFrame) -> DataFrame:

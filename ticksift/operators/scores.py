@@ -7,7 +7,7 @@ account is tried once: only pending rows ever change.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticksift.functions import epoch_seconds
@@ -157,13 +157,21 @@ def skip_scanned(candidates: DataFrame, accounts: DataFrame) -> DataFrame:
 def sample_pending(accounts: DataFrame, n: int = 50_000, seed: int = 0) -> DataFrame:
     """Uniform sample without replacement of ``min(n, pending)`` pending accounts.
 
-    Accounts are ordered by a hash of the seed and the id, so the same seed
-    and input give the same sample; the limit is a top-``n`` per partition
-    followed by one merge of at most ``n`` rows per partition.
+    Accounts are taken in the order of a hash of the seed and the id, so the
+    same seed and input give the same sample. The hash range is cut into 4,096
+    parts; their sizes tell which parts the sample reaches, and each of those
+    is ranked by itself, so no task sees the whole sample.
     """
     key = F.md5(F.concat(F.lit(str(seed)), F.lit(":"), F.col("user_id").cast("string")))
-    return (pending_users(accounts).orderBy(key, F.col("user_id")).limit(n)
-            .select("user_id"))
+    keyed = (pending_users(accounts).withColumn("_key", key)
+             .withColumn("_part", F.coalesce(F.substring("_key", 1, 3), F.lit(""))))
+    before = F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    reached = (keyed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+               .select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
+               .filter(F.col("_before") < n))
+    place = F.row_number().over(Window.partitionBy("_part").orderBy("_key", "user_id"))
+    return (keyed.join(reached, "_part").withColumn("_place", place)
+            .filter(F.col("_before") + F.col("_place") <= n).select("user_id"))
 
 
 def attempt_outcomes(accounts: DataFrame, attempts: DataFrame) -> DataFrame:

@@ -109,9 +109,11 @@ def flatten_statuses(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted or rejected with a reason, per flattened post; rejects are quarantined."""
+    out = run_dir(spark, "validate_batch")
     checked = check_rows(flatten_statuses(spark, folder))
-    quarantine = run_dir(spark, "validate_batch") + "/quarantine"
-    checked.filter("NOT accepted").write.mode("overwrite").parquet(quarantine)
+    checked.write.parquet(f"{out}/checked")
+    checked = spark.read.schema(checked.schema).parquet(f"{out}/checked")
+    checked.filter("NOT accepted").write.parquet(f"{out}/quarantine")
     return checked.select("tweet_id", "accepted", "reason")
 
 
