@@ -198,6 +198,26 @@ def test_neighbours(spark):
     assert neighbours.nearest(table.filter("vec_id >= 600"), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("group", [1, 4])
+def test_neighbours_in_many_lists(spark, monkeypatch, group):
+    """Vectors without any order, or in groups of four near a point, with lists of about four; a third are copies of one."""
+    monkeypatch.setattr(neighbours, "LIST_ROWS", 4)
+    rng = np.random.default_rng(4)
+    vectors = np.repeat(rng.normal(size=(6000 // group, 48)), group, axis=0) + rng.normal(size=(6000, 48)) * 1e-4
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[4000:] = vectors[0]
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = collections.defaultdict(list)
+    for r in neighbours.nearest(table, F.col("vec_id") % 50 == 0).orderBy("query_id", "rank").collect():
+        found[r.query_id].append(r.vec_id)
+    hits = []
+    for q in range(0, 6000, 50):
+        best = [v for v in np.lexsort((np.arange(6000), -(vectors @ vectors[q]).round(9))) if v != q][:20]
+        hits.append(len(set(best) & set(found[q])) / 20)
+    assert all(len(found[q]) == 20 for q in range(0, 6000, 50))
+    assert np.mean(hits[:80]) >= 0.9 and min(hits[80:]) == 1
+
+
 def test_quality_scores(spark, docs):
     # Made-up rows: prose with label 1, one word over and over with label 0.
     rows = [(i, f"Day {i} was calm, and the {i} boats stayed in. " * 3 if i % 2 else f"buy{i} " * 30) for i in range(300)]

@@ -2,18 +2,22 @@
 
 Vectors are dealt to lists around centroids. The centroids come from cutting a
 bounded sample in half again and again, so lists are of like size. A vector near
-the border of several lists is posted to each of them. A query walks a graph over
-the centroids to the nearest ones and searches the lists whose distance is within
-a ratio of the nearest. Largest inner product becomes smallest distance by one
-more coordinate that gives all stored vectors the same length.
+the border of several lists is posted to each of them. A query searches the lists
+with the nearest centroids, the more of them the more lists there are. Largest
+inner product becomes smallest distance by one more coordinate that gives all
+stored vectors the same length. Of equal vectors only those with the smallest ids
+can be among the nearest, so no others are posted. Neighbouring lists form
+regions; a query goes to each region once, however many of its lists it searches.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,14 +31,14 @@ SAMPLE_ROWS = 65_536
 LIST_ROWS = 256
 MOST_LISTS = 4096
 
-# A vector is posted to up to COPIES lists at most COPY_RATIO times as far as its nearest;
-# a query searches up to PROBES lists within PROBE_RATIO.
+# A vector is posted to up to COPIES lists at most COPY_RATIO times as far as its nearest.
 COPIES, COPY_RATIO = 4, 1.1
-PROBES, PROBE_RATIO = 64, 1.35
 
-# Neighbours of a centroid in the graph, and how many vectors or queries meet in one task.
-LINKS = 24
-PART_ROWS = 4096
+# A query searches PROBES lists, or PROBE_GROWTH times the square root of their number if that is more.
+PROBES, PROBE_GROWTH = 64, 6
+
+# How many vectors or queries of a region meet in one task.
+PART_ROWS = 65_536
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -55,88 +59,101 @@ def balanced_centroids(rows: np.ndarray, lists: int) -> np.ndarray:
     return np.array([rows[part].mean(axis=0) for part in parts])
 
 
-class CentroidGraph:
-    """Centroids linked to their nearest, searched from a few entry points for many points at once."""
-
-    def __init__(self, centroids: np.ndarray):
-        self.centroids, self.norms = centroids, (centroids ** 2).sum(axis=1)
-        far = self.norms + self.norms[:, None] - 2 * centroids @ centroids.T
-        n = len(centroids)
-        near = np.argsort(far, axis=1, kind="stable")[:, :LINKS + 1]
-        # A few links to anywhere keep the graph in one piece.
-        anywhere = (np.arange(n)[:, None] * 31 + np.arange(1, 5) * (n // 5 + 1)) % n
-        self.links = np.column_stack([near, anywhere])
-        self.entries = np.unique(np.linspace(0, n - 1, min(n, 32)).astype(np.int64))
-
-    def search(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest centroids of each point, nearest first, and their squared distances."""
-        n, k = len(points), len(self.centroids)
-        width = min(width, k)
-        far = np.full((n, k + 1), np.inf)
-        open_ = np.ones((n, k + 1), bool)
-        open_[:, k] = False
-        row = np.arange(n)[:, None]
-        norms = (points ** 2).sum(axis=1)[:, None]
-
-        def measure(at: np.ndarray) -> None:
-            dots = np.einsum("nd,nmd->nm", points, self.centroids[at])
-            far[row, at] = np.maximum(norms + self.norms[at] - 2 * dots, 0)
-
-        measure(np.broadcast_to(self.entries, (n, len(self.entries))))
-        while True:
-            best = np.argpartition(far[:, :k], width - 1, axis=1)[:, :width]
-            fresh = np.where(open_[row, best] & np.isfinite(far[row, best]), far[row, best], np.inf)
-            step = np.argsort(fresh, axis=1)[:, :8]
-            if not np.isfinite(fresh).any():
-                break
-            at = np.where(np.isfinite(np.take_along_axis(fresh, step, axis=1)), np.take_along_axis(best, step, axis=1), k)
-            open_[row, at] = False
-            measure(self.links[np.minimum(at, k - 1)].reshape(n, -1))
-        best = np.take_along_axis(best, np.argsort(far[row, best], axis=1, kind="stable"), axis=1)
-        return best, far[row, best]
-
-
 def _matrix(column: pa.Array, size: int) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, size).astype(np.float64)
 
 
-def _spread(longest: float, graph_of, size: int, most: int, ratio: float, stored: bool):
-    """Send each vector to the lists near it. Stored vectors get their further coordinate here."""
+def _post(size: int, region: int, lists_near):
+    """Send each vector to its lists: one row for each region that has some of them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        graph = CentroidGraph(graph_of.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 own = batch.slice(at, 512)
-                rows = _matrix(own.column("vector"), size)
-                more = np.sqrt(np.maximum(longest - (rows ** 2).sum(axis=1), 0)) if stored else np.zeros(len(rows))
-                if not stored:  # a query's length doesn't change the order of its neighbours
-                    rows = rows * np.sqrt(longest / (rows ** 2).sum(axis=1))[:, None]
-                lists, far = graph.search(np.column_stack([rows, more]), most)
-                kept = far <= ratio ** 2 * far[:, :1] + 1e-12
-                which = np.nonzero(kept)[0]
+                which, lists = np.nonzero(lists_near(_matrix(own.column("vector"), size)))
+                regions = lists // region
+                first = np.flatnonzero(np.diff(which, prepend=-1) | np.diff(regions, prepend=-1))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(lists[kept]), *(own.column(name).take(pa.array(which)) for name in ("vec_id", "vector"))],
-                    ["list", "vec_id", "vector"])
+                    [pa.array(regions[first]), pa.ListArray.from_arrays(pa.array([*first, len(lists)], pa.int32()), pa.array(lists)),
+                     *(own.column(name).take(pa.array(which[first])) for name in ("vec_id", "vector"))],
+                    ["region", "lists", "vec_id", "vector"])
     return run
 
 
+def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Squared distances of each point to all centroids."""
+    far = (points ** 2).sum(axis=1)[:, None] + (centroids ** 2).sum(axis=1) - 2 * points @ centroids.T
+    return np.maximum(far, 0)
+
+
+def _lists_of_stored(centroids, longest: float):
+    """The lists that hold a stored vector, which gets its further coordinate here."""
+    def near(rows: np.ndarray) -> np.ndarray:
+        more = np.sqrt(np.maximum(longest - (rows ** 2).sum(axis=1), 0))
+        far = _distances(np.column_stack([rows, more]), centroids.value)
+        most, chosen = min(COPIES, far.shape[1]), np.zeros(far.shape, bool)
+        np.put_along_axis(chosen, np.argpartition(far, most - 1, axis=1)[:, :most], True, axis=1)
+        return chosen & (far <= COPY_RATIO ** 2 * far.min(axis=1, keepdims=True) + 1e-12)
+    return near
+
+
+def _lists_of_query(centroids, longest: float, held: np.ndarray, probes: int, count: int):
+    """The lists that a query searches: the nearest, and further ones until they hold enough vectors."""
+    def near(rows: np.ndarray) -> np.ndarray:
+        # A query's length doesn't change the order of its neighbours.
+        rows = rows * np.sqrt(longest / (rows ** 2).sum(axis=1))[:, None]
+        order = np.argsort(_distances(np.column_stack([rows, np.zeros(len(rows))]), centroids.value), axis=1)
+        before = np.cumsum(held[order], axis=1) - held[order]
+        # A vector is in COPIES lists at most, and one of those found may be the query itself.
+        searched = (np.arange(len(held)) < probes) | (before < COPIES * (count + 1))
+        chosen = np.zeros(order.shape, bool)
+        np.put_along_axis(chosen, order, searched, axis=1)
+        return chosen
+    return near
+
+
+def _by_list(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists of some rows in ascending order, and the row of each."""
+    sizes = pc.list_value_length(column).to_numpy()
+    lists = pc.list_flatten(column).to_numpy()
+    order = np.argsort(lists, kind="stable")
+    return lists[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+
+
 def _best(size: int, nearest: int):
-    """The best of some stored vectors for some queries, measured exactly."""
+    """The best of a region's vectors for some queries, each within the lists that it searches."""
     def run(queries: pa.Table, stored: pa.Table) -> pa.Table:
         out = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
         if queries.num_rows and stored.num_rows:
-            ids = stored.column("vec_id").to_numpy()
-            order = np.argsort(ids, kind="stable")
-            ids, rows = ids[order], _matrix(stored.column("vector"), size)[order]
-            asked, asking = queries.column("vec_id").to_numpy(), _matrix(queries.column("vector"), size)
-            for at in range(0, len(asked), 256):
-                scores = np.einsum("qd,vd->qv", asking[at:at + 256], rows)
-                scores[asked[at:at + 256, None] == ids] = -np.inf
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :nearest]
-                found = np.take_along_axis(scores, best, axis=1)
-                real = np.isfinite(found)
-                for column, values in zip(out, (np.repeat(asked[at:at + 256], real.sum(axis=1)), ids[best[real]], found[real])):
+            ids, rows = stored.column("vec_id").to_numpy(), _matrix(stored.column("vector"), size)
+            lists, places = _by_list(stored.column("lists"))
+            longest = np.sqrt((rows ** 2).sum(axis=1).max())
+            for at in range(0, queries.num_rows, 1024):
+                some = queries.slice(at, 1024)
+                asked, asking = some.column("vec_id").to_numpy(), _matrix(some.column("vector"), size)
+                # Matrix products round differently from place to place; what may be among the best is measured again.
+                slack = 1e-12 * longest * np.sqrt((asking ** 2).sum(axis=1))
+                searched, by = _by_list(some.column("lists"))
+                pairs = [np.zeros(0, np.int64)]
+                for name in np.unique(searched):
+                    own = places[np.searchsorted(lists, name):np.searchsorted(lists, name, "right")]
+                    who = by[np.searchsorted(searched, name):np.searchsorted(searched, name, "right")]
+                    scores = asking[who] @ rows[own].T
+                    scores[asked[who, None] == ids[own]] = -np.inf
+                    good = np.isfinite(scores)
+                    if len(own) > nearest:
+                        good &= scores >= (np.partition(scores, -nearest, axis=1)[:, -nearest] - slack[who])[:, None]
+                    q, v = np.nonzero(good)
+                    pairs.append(who[q] * len(rows) + own[v])
+                q, v = np.divmod(np.unique(np.concatenate(pairs)), len(rows))
+                scores = np.einsum("pd,pd->p", asking[q], rows[v])
+                order = np.lexsort((-scores, ids[v], q))
+                q, found, scores = q[order], ids[v[order]], scores[order]
+                once = (np.diff(q, prepend=-1) != 0) | (np.diff(found, prepend=0) != 0)
+                q, found, scores = q[once], found[once], scores[once]
+                order = np.lexsort((found, -scores, q))
+                order = order[np.arange(len(q)) - np.searchsorted(q, q) < nearest]
+                for column, values in zip(out, (asked[q[order]], found[order], scores[order])):
                     column.append(values)
         return pa.table([pa.array(np.concatenate(x)) for x in out], ["query_id", "vec_id", "score"])
     return run
@@ -151,7 +168,9 @@ def nearest(vectors: DataFrame, asks: Column, key: str = "vec_id", vector: str =
     are null, zero, or hold a null or non-finite component take no part, nor do
     those whose number of components is not the most common one, nor rows
     without an id. Of rows that repeat an id each counts as its own candidate
-    until the best score per id is kept. Other columns are ignored.
+    until the best score per id is kept. A query searches at least ``probes``
+    lists, and more where there are many or they hold few vectors. Other columns
+    are ignored.
     """
     spark = vectors.sparkSession
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -162,29 +181,38 @@ def nearest(vectors: DataFrame, asks: Column, key: str = "vec_id", vector: str =
              .orderBy(F.desc("n"), "size").first())
     if sizes is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    size, n, longest = sizes
+    size, _, longest = sizes
     valid = valid.filter(F.size("vector") == size)
-    sample = _matrix(valid.select("vector", "vec_id").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS)
+    copy = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
+    rows = written(valid.select("vec_id", "vector").withColumn("copy", copy).filter(F.col("copy") <= count + 1)
+                   .drop("copy"), "vectors")
+    sample = _matrix(rows.select("vector", "vec_id").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS)
                      .toArrow().column("vector"), size)
     sample = np.column_stack([sample, np.sqrt(np.maximum(longest - (sample ** 2).sum(axis=1), 0))])
-    centroids = spark.sparkContext.broadcast(balanced_centroids(sample, min(MOST_LISTS, -(-n // LIST_ROWS))))
-
-    ddl = f"list long, vec_id long, vector {valid.schema['vector'].dataType.simpleString()}"
-    rows = valid.select("vec_id", "vector")
-    posted = written(rows.mapInArrow(_spread(longest, centroids, size, COPIES, COPY_RATIO, True), ddl), "posting-lists")
+    centres = balanced_centroids(sample, min(MOST_LISTS, -(-rows.count() // LIST_ROWS)))
+    centroids, region = spark.sparkContext.broadcast(centres), math.isqrt(len(centres))
+
+    ddl = f"region long, lists array<long>, vec_id long, vector {valid.schema['vector'].dataType.simpleString()}"
+    posted = written(rows.mapInArrow(_post(size, region, _lists_of_stored(centroids, longest)), ddl), "posting-lists")
+    held = np.zeros(len(centres), np.int64)
+    for row in posted.select(F.explode("lists").alias("list")).groupBy("list").agg(F.count("*").alias("n")).collect():
+        held[row.list] = row.n
+    probes = max(probes, math.ceil(PROBE_GROWTH * math.sqrt(len(centres))))
     asked = written(valid.filter("asks").select("vec_id", "vector")
-                    .mapInArrow(_spread(longest, centroids, size, probes, PROBE_RATIO, False), ddl), "query-lists")
+                    .mapInArrow(_post(size, region, _lists_of_query(centroids, longest, held, probes, count)), ddl),
+                    "query-lists")
 
-    # Long lists and much-asked ones are cut into parts; each part of one meets each of the other.
-    parts = lambda table, name: table.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).alias(name))
-    cuts = parts(posted, "v_parts").join(parts(asked, "q_parts"), "list")
+    # Regions with many vectors or queries are cut into parts; each part of one meets each of the other.
+    parts = lambda table, name: table.groupBy("region").agg(F.ceil(F.count("*") / PART_ROWS).alias(name))
+    cuts = parts(posted, "v_parts").join(parts(asked, "q_parts"), "region")
     every = lambda name: F.explode(F.sequence(F.lit(0).cast("long"), F.col(name) - 1))
     own = lambda name: F.pmod(F.xxhash64("vec_id"), F.col(name))
-    stored = posted.join(cuts, "list").withColumn("v", own("v_parts")).withColumn("q", every("q_parts"))
-    asking = asked.join(cuts, "list").withColumn("q", own("q_parts")).withColumn("v", every("v_parts"))
-    place = ["list", "v", "q"]
-    found = (asking.select(*place, "vec_id", "vector").groupBy(*place)
-             .cogroup(stored.select(*place, "vec_id", "vector").groupBy(*place)).applyInArrow(_best(size, count), FOUND))
+    stored = posted.join(cuts, "region").withColumn("v", own("v_parts")).withColumn("q", every("q_parts"))
+    asking = asked.join(cuts, "region").withColumn("q", own("q_parts")).withColumn("v", every("v_parts"))
+    place = ["region", "v", "q"]
+    columns = [*place, "lists", "vec_id", "vector"]
+    found = (asking.select(*columns).groupBy(*place)
+             .cogroup(stored.select(*columns).groupBy(*place)).applyInArrow(_best(size, count), FOUND))
     once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return once.withColumn("rank", rank).filter(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
