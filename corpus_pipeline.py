@@ -17,6 +17,9 @@ from ticksift.llm import cleaning, mixing, packing, repeats, simhash
 from ticksift.llm.storage import written
 from ticksift.llm.tokens import tokenizer_path
 
+# A passage of so many words counts as long, even if the words are short.
+PASSAGE_WORDS = 51
+
 # Python workers load the package from the driver.
 cloudpickle.register_pickle_by_value(ticksift)
 
@@ -37,7 +40,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut out long passages that occur again; documents left without a word go."""
-    cut = repeats.cut_repeats(docs).filter((F.col("n_removed") == 0) | F.col("kept_text").rlike(mixing.WORD))
+    cut = repeats.cut_repeats(docs, words=PASSAGE_WORDS).filter((F.col("n_removed") == 0) | F.col("kept_text").rlike(mixing.WORD))
     changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
     return cut.select(*[(changed[name] if name in changed else F.col("row")[name]).alias(name) for name in docs.columns])
 

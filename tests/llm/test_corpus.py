@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ticksift.llm import (ans, cleaning, mixing, neighbours, packing, quality, repeats, sharding, simhash, tokens,
                           warc)
 
@@ -96,6 +97,18 @@ def test_cut_repeats(docs, empty):
     assert repeats.cut_repeats(empty).count() == 0
 
 
+def test_passages_of_short_words_are_cut(spark):
+    # Made-up words: a passage of 51 in two texts, wrapped differently, and one of 50.
+    own = lambda k, n: " ".join(f"{k}{i}" for i in range(n))
+    long, short = own("a", 51), own("b", 50)
+    texts = [f" {own('c', 9)} {long} {own('d', 9)}\n", f"{own('e', 9)}\n{long.replace(' ', chr(10), 7)}", f"{short} {own('f', 9)}",
+             f"{own('g', 9)} {short}", "", None, " \n", "語" * 200 + " h", "i " + "語" * 200]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    left = {r.doc_id: r.text for r in corpus_pipeline.repeated_passages(spark, docs, "").collect()}
+    assert left == {0: f" {own('c', 9)} {own('d', 9)}\n", 1: f"{own('e', 9)}\n", 2: texts[2], 3: texts[3], 4: "", 5: "", 6: " \n",
+                    7: " h", 8: "i "}
+
+
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_don_t_change_tokens(file):
     encoder = tokens.Encoder(tokens.read_tokenizer(tokens.tokenizer_path(file)))

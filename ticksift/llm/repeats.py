@@ -13,6 +13,8 @@ for every position. Suffixes are sorted by name, not by alphabet, as only ties
 matter. Texts lie in blocks. A block sends each bucket its distinct names once,
 however often they occur, and hears which of them others have too. So neither a
 passage that a third of all texts share nor a large corpus fills one task.
+
+Passages of a number of words are found the same way, with words for bytes.
 """
 
 from __future__ import annotations
@@ -35,7 +37,9 @@ BUCKET_BYTES = 8 << 20
 CHUNK = 1 << 18
 
 # What a name stands for: a whole text, a cover suffix, or a string of the full length.
+# Names of strings of words have levels of their own after these.
 WHOLE, COVER, STRING = range(3)
+LEVELS = 3
 
 # Numbers of positions after which a cover repeats are q^2 + q + 1 for one of these.
 PRIMES = (2, 3, 5, 7, 11, 13, 17, 19, 23, 29, 31)
@@ -67,6 +71,12 @@ def difference_cover(most: int) -> tuple[int, np.ndarray]:
     raise ValueError("no cover")
 
 
+def mixed(sums: np.ndarray) -> np.ndarray:
+    """The low bits of weighed sums vary little; this spreads all bits over the name."""
+    sums = (sums ^ sums >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return sums ^ sums >> np.uint64(32)
+
+
 class Namer:
     """Names for the strings of a fixed length at given positions of a text."""
 
@@ -82,14 +92,12 @@ class Namer:
         for k in range(len(cuts) - 1):
             own = at[cuts[k]:cuts[k + 1]] - k * CHUNK
             if len(own):
-                part = self.letter[data[k * CHUNK:(k + 1) * CHUNK + length]]
+                part = data[k * CHUNK:(k + 1) * CHUNK + length]
+                part = self.letter[part] if part.dtype == np.uint8 else part
                 total = np.zeros(len(part) + 1, np.uint64)
                 np.cumsum(part * self.power[:len(part)], out=total[1:])
                 out[cuts[k]:cuts[k + 1]] = (total[own + length] - total[own]) * self.inverse[own]
-        # The low bits of such sums vary little; mixing spreads all bits over the name.
-        out ^= out >> np.uint64(32)
-        out *= np.uint64(0xD6E8FEB86659FD93)
-        return out ^ out >> np.uint64(32)
+        return mixed(out)
 
 
 class Answers:
@@ -109,10 +117,12 @@ class Answers:
 class Block:
     """Some texts, and the names that they send and hear about."""
 
-    def __init__(self, texts: pa.Array, namer: Namer, length: int, cover: tuple[int, np.ndarray], bits: int):
-        self.data, self.offsets = segments.text_bytes(texts)
-        self.namer, self.length, self.bits = namer, length, bits
-        self.period, self.residues = cover
+    first_level = 0
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, length: int, bits: int):
+        self.data, self.offsets = data, offsets
+        self.namer, self.length, self.bits = Namer(length), length, bits
+        self.period, self.residues = difference_cover(max(7, length // 2))
         self.sizes = np.diff(self.offsets)
 
     def _distinct(self, level: int, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -126,20 +136,20 @@ class Block:
     def send(self, block: int, level: int, names: np.ndarray) -> list[dict]:
         kept, _, _, sizes = self._distinct(level, names)
         kept, ends = kept.astype(np.uint32 if level == COVER else np.uint64), np.cumsum(sizes)
-        return [{"level": level, "bucket": k, "block": block, "names": kept[ends[k] - sizes[k]:ends[k]].tobytes()}
+        return [{"level": self.first_level + level, "bucket": k, "block": block, "names": kept[ends[k] - sizes[k]:ends[k]].tobytes()}
                 for k in np.flatnonzero(sizes).tolist()]
 
     def hear(self, answers: Answers, level: int, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each name, whether it occurs again anywhere, and whether its first place is here."""
         _, back, n, sizes = self._distinct(level, names)
-        repeated, first = answers.of(level, sizes)
+        repeated, first = answers.of(self.first_level + level, sizes)
         at = np.full(len(n), len(names))
         np.minimum.at(at, back, np.arange(len(names)))
         return (repeated | (n > 1))[back], (at[back] == np.arange(len(names))) & (first | ~repeated)[back]
 
     def wholes(self) -> np.ndarray:
-        view = self.data.tobytes()
-        return np.fromiter((xxhash.xxh3_64_intdigest(view[s:e]) for s, e in zip(self.offsets, self.offsets[1:])),
+        view, ends = self.data.tobytes(), self.offsets * self.data.itemsize
+        return np.fromiter((xxhash.xxh3_64_intdigest(view[s:e]) for s, e in zip(ends, ends[1:])),
                            np.uint64, len(self.sizes))
 
     def cover(self) -> tuple[np.ndarray, np.ndarray]:
@@ -179,10 +189,37 @@ class Block:
         return (before[end] > before[np.maximum(end - self.length, 0)]) | np.repeat(copy, self.sizes)
 
 
+class WordBlock(Block):
+    """The same texts as rows of words, each a hash of its bytes."""
+
+    first_level = LEVELS
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, length: int, bits: int):
+        self.starts, ends, before = segments.spans(data, offsets)
+        sizes = ends - self.starts
+        heads = segments.running(sizes)
+        place = np.arange(heads[-1]) - np.repeat(heads[:-1], sizes)
+        power = np.cumprod(np.full(sizes.max(initial=0), BASE, np.uint64))
+        letters = np.random.default_rng(2).integers(0, 1 << 64, 256, np.uint64)[segments.gather(data, self.starts, sizes)]
+        words = np.add.reduceat(letters * power[place], heads[:-1]) if len(sizes) else np.zeros(0, np.uint64)
+        super().__init__(mixed(words), before, length, bits)
+        # A word reaches to the next one, or to the end of its text.
+        self.reach = np.minimum(np.append(self.starts[1:], len(data))[:len(sizes)], np.repeat(offsets[1:], self.sizes))
+        self.n_bytes = len(data)
+
+    def covered(self, answers: Answers) -> np.ndarray:
+        """For each byte, whether it is in a repeated passage; the space after a word goes with it."""
+        gone = super().covered(answers)
+        change = np.zeros(self.n_bytes + 1, np.int8)
+        change[self.starts[gone]] += 1
+        change[self.reach[gone]] -= 1
+        return np.cumsum(change[:-1], dtype=np.int8).astype(bool)
+
+
 def _compare(bucket: pa.Table) -> pa.Table:
     """Sort one bucket's names and tell each block which of its names others have too."""
     rows = sorted(bucket.to_pylist(), key=lambda row: row["block"])
-    kind = np.uint32 if rows[0]["level"] == COVER else np.uint64
+    kind = np.uint32 if rows[0]["level"] % LEVELS == COVER else np.uint64
     lists = [np.frombuffer(row.pop("names"), kind) for row in rows]
     names = np.concatenate(lists)
     order = np.argsort(names, kind="stable")
@@ -205,7 +242,7 @@ def _table(rows: list[dict], ddl: str) -> pa.Table:
 
 
 def cut_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, block_bytes: int = BLOCK_BYTES,
-                bucket_bytes: int = BUCKET_BYTES, with_text: bool = True) -> DataFrame:
+                bucket_bytes: int = BUCKET_BYTES, with_text: bool = True, words: int | None = None) -> DataFrame:
     """Remove each byte that a repeated string of ``length`` bytes covers, wherever else it starts.
 
     Strings lie within one text, may overlap, and are judged on the input. All
@@ -214,9 +251,10 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, block
     (unbroken removed runs), ``kept_sha256`` (of the bytes left) and
     ``kept_text`` (null unless ``with_text``; parts of characters cut in two are
     left out). Null and empty texts have no bytes. Equal rows count as separate
-    texts, so both lose all they have if they are long enough.
+    texts, so both lose all they have if they are long enough. With ``words``,
+    repeated passages of so many words go too, however few bytes they have and
+    whatever space is between the words.
     """
-    cover = difference_cover(max(7, length // 2))
     total = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
     blocks, bits = total // block_bytes + 1, max(1, (total // bucket_bytes).bit_length())
     others = [F.col(name) for name in docs.columns if name != text]
@@ -224,25 +262,29 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, block
     # One shuffle of the texts serves all three passes over the blocks.
     dealt = table.withColumn("block", F.pmod(F.xxhash64("row", "text"), F.lit(blocks))).repartition(blocks, "block")
 
-    def block_of(texts: pa.Table) -> Block:
-        return Block(texts.column("text"), Namer(length), length, cover, bits)
+    def blocks_of(texts: pa.Table) -> list[Block]:
+        data, offsets = segments.text_bytes(texts.column("text"))
+        return [Block(data, offsets, length, bits)] + ([WordBlock(data, offsets, words, bits)] if words else [])
 
     def first_names(texts: pa.Table) -> pa.Table:
-        own, block = block_of(texts), texts.column("block")[0].as_py()
-        return _table(own.send(block, WHOLE, own.wholes()) + own.send(block, COVER, own.cover()[1]), NAMED)
+        block = texts.column("block")[0].as_py()
+        return _table([row for own in blocks_of(texts) for row in
+                       own.send(block, WHOLE, own.wholes()) + own.send(block, COVER, own.cover()[1])], NAMED)
 
     def open_names(texts: pa.Table, told: pa.Table) -> pa.Table:
         if not texts.num_rows:
             return _table([], NAMED)
-        own, block = block_of(texts), texts.column("block")[0].as_py()
-        return _table(own.send(block, STRING, own.open_strings(Answers(told))[2]), NAMED)
+        block, answers = texts.column("block")[0].as_py(), Answers(told)
+        return _table([row for own in blocks_of(texts) for row in own.send(block, STRING, own.open_strings(answers)[2])], NAMED)
 
     result = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
     schema = T.StructType([table.schema["row"], *T.StructType.fromDDL(result)])
 
     def cut(texts: pa.Table, told: pa.Table) -> pa.Table:
-        own = block_of(texts)
-        gone = own.covered(Answers(told)) if texts.num_rows else np.zeros(0, bool)
+        own, *more = blocks_of(texts)
+        gone, answers = np.zeros(len(own.data), bool), Answers(told)
+        for block in (own, *more) if texts.num_rows else ():
+            gone |= block.covered(answers)
         n_gone = segments.running(gone)[own.offsets]
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
