@@ -31,11 +31,23 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     return judged.select(*[(changed[name] if name in changed else F.col("row")[name]).alias(name) for name in docs.columns])
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, which differs from row to row even where ids are null or repeated.
+
+    Its first part follows from the row's content. The table is written, so that keys stay the same.
+    """
+    key = F.struct(F.xxhash64(*docs.columns).alias("content"), F.monotonically_increasing_id().alias("place"))
+    return written(docs.withColumn("row_key", key), "keyed-documents")
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, once."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each near-duplicate group, that with the smallest id; null ids come last."""
+    rows = keyed(docs)
+    groups = simhash.near_duplicates(rows, key="row_key.place").select(F.col("doc_id").alias("place"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = (rows.select(order.alias("order"), "row_key.place").join(groups, "place")
+             .groupBy("component_id").agg(F.min("order").alias("order")).select("order.row_key"))
+    return rows.join(first, "row_key", "left_semi").select(*docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,8 +59,10 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or drop documents until the sources have their target weights."""
-    copies = mixing.mix_sources(docs).filter("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    rows = keyed(docs)
+    copies = (mixing.mix_sources(rows, key="row_key", drawn_by="doc_id").filter("copies > 0")
+              .select(F.col("doc_id").alias("row_key"), "copies"))
+    repeated = rows.join(copies, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     return repeated.select(*docs.columns)
 
 

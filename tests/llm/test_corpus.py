@@ -184,6 +184,20 @@ def test_mixing(docs, empty):
     assert mixing.shared_targets([10, 100, 100], [3, 1, 1], 3) == [30.0, 90.0, 90.0]
 
 
+def test_stages_keep_rows_with_null_and_repeated_ids(spark):
+    # Made-up texts: different ones under null and repeated ids, and a copy of one whose id another text has.
+    texts = [" ".join(f"{k}{i}" for i in range(30)) for k in "abcdefg"]
+    rows = list(zip([None, None, 1, 1, 2, 2, 3], texts)) + [(1, texts[6]), (None, texts[4])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("s"))
+    kept = corpus_pipeline.near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    expected = [*rows[:6], (1, texts[6])]
+    by_text = lambda found: sorted(found, key=lambda row: row[1])
+    assert by_text((r.doc_id, r.text) for r in kept.collect()) == by_text(expected)
+    mixed = corpus_pipeline.source_mix(spark, kept, "")
+    assert by_text((r.doc_id, r.text) for r in mixed.collect()) == by_text(expected)
+
+
 def test_budget_is_fitted_exactly():
     rng = np.random.default_rng(5)
     for _ in range(50):

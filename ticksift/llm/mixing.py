@@ -100,7 +100,8 @@ def _plan_source(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-                weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = SEED) -> DataFrame:
+                weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = SEED,
+                drawn_by: str | None = None) -> DataFrame:
     """How often the mix takes each document.
 
     A document's size is its number of words. Sources, ordered by code point
@@ -110,10 +111,11 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     ``source_size``, ``target`` (of its source), ``taken`` (words) and ``copies``.
     A null or empty text has size 0 and is taken once per whole pass. Rows that
     repeat an id are chosen separately. The choice depends on the rows and the
-    seed only. Other columns are ignored.
+    seed only: documents are drawn by a hash of the column ``drawn_by``, which is
+    ``key`` unless given, and then by ``key``. Other columns are ignored.
     """
     sized = written(docs.select(
-        F.col(key).alias("doc_id"), F.col(source).alias("source"),
+        F.col(key).alias("doc_id"), F.col(drawn_by or key).alias("drawn_by"), F.col(source).alias("source"),
         F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
     lengths = written(sized.groupBy("source", "size").agg(F.count("*").alias("n")), "length-counts")
     totals = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size")).collect()
@@ -132,7 +134,7 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
 
     # Documents of one length are ranked by hash. Where there are many, the hash
     # range is cut into groups, ranked apart, and each group starts after those below it.
-    chance = F.xxhash64("doc_id", F.lit(seed))
+    chance = F.xxhash64("drawn_by", F.lit(seed))
     joined = (sized.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("length")))
               .withColumn("chance", chance)
               .withColumn("part", F.pmod("chance", F.ceil(F.col("n") / GROUP_ROWS))))
