@@ -166,17 +166,19 @@ class Block:
     def open_strings(self, answers: Answers) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Texts that are later copies, and the places and names of strings that may occur again."""
         at, names = self.cover()
-        tied = np.zeros(len(self.data) + 1, np.int64)
+        tied = np.zeros(len(self.data), bool)
         tied[at] = self.hear(answers, COVER, names)[0]
         ties = segments.running(tied)
         again, first = self.hear(answers, WHOLE, self.wholes())
         # A copy's cover suffixes all tie, which a chance match of whole texts would not bring about.
         n_cover = np.diff(np.searchsorted(at, self.offsets))
         copy = again & (self.sizes >= self.length) & (ties[self.offsets[1:]] - ties[self.offsets[:-1]] == n_cover)
-        places = np.arange(len(self.data))
-        near = ties[np.minimum(places + self.period, len(self.data))] > ties[places]
-        near &= np.repeat(self.offsets[1:], self.sizes) - places >= self.length
-        near &= np.repeat(~copy | first, self.sizes)
+        # Only strings that end within their text count, and those of one copy.
+        room = np.maximum(self.sizes - self.length + 1, 0)
+        near = np.repeat(np.column_stack([~copy | first, np.zeros(len(room), bool)]).ravel(),
+                         np.column_stack([room, self.sizes - room]).ravel())
+        ahead = ties[self.period:]
+        near[:len(ahead)] &= ahead > ties[:len(ahead)]
         places = np.flatnonzero(near)
         return copy, places, self.namer.names(self.data, places, self.length)
 
@@ -185,8 +187,10 @@ class Block:
         copy, places, names = self.open_strings(answers)
         starts = np.zeros(len(self.data), bool)
         starts[places[self.hear(answers, STRING, names)[0]]] = True
-        before, end = segments.running(starts), np.arange(1, len(self.data) + 1)
-        return (before[end] > before[np.maximum(end - self.length, 0)]) | np.repeat(copy, self.sizes)
+        before = segments.running(starts)
+        gone = before[1:] > 0
+        gone[self.length - 1:] = before[self.length:] > before[:-self.length]
+        return gone | np.repeat(copy, self.sizes)
 
 
 class WordBlock(Block):
@@ -197,11 +201,14 @@ class WordBlock(Block):
     def __init__(self, data: np.ndarray, offsets: np.ndarray, length: int, bits: int):
         self.starts, ends, before = segments.spans(data, offsets)
         sizes = ends - self.starts
-        heads = segments.running(sizes)
-        place = np.arange(heads[-1]) - np.repeat(heads[:-1], sizes)
         power = np.cumprod(np.full(sizes.max(initial=0), BASE, np.uint64))
-        letters = np.random.default_rng(2).integers(0, 1 << 64, 256, np.uint64)[segments.gather(data, self.starts, sizes)]
-        words = np.add.reduceat(letters * power[place], heads[:-1]) if len(sizes) else np.zeros(0, np.uint64)
+        letter = np.random.default_rng(2).integers(0, 1 << 64, 256, np.uint64)
+        words = np.zeros(len(sizes), np.uint64)
+        for at in range(0, len(sizes), CHUNK // 8):
+            start, size = self.starts[at:at + CHUNK // 8], sizes[at:at + CHUNK // 8]
+            heads = segments.running(size)
+            place = np.arange(heads[-1]) - np.repeat(heads[:-1], size)
+            words[at:at + len(size)] = np.add.reduceat(letter[segments.gather(data, start, size)] * power[place], heads[:-1])
         super().__init__(mixed(words), before, length, bits)
         # A word reaches to the next one, or to the end of its text.
         self.reach = np.minimum(np.append(self.starts[1:], len(data))[:len(sizes)], np.repeat(offsets[1:], self.sizes))
@@ -262,9 +269,11 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, block
     # One shuffle of the texts serves all three passes over the blocks.
     dealt = table.withColumn("block", F.pmod(F.xxhash64("row", "text"), F.lit(blocks))).repartition(blocks, "block")
 
-    def blocks_of(texts: pa.Table) -> list[Block]:
+    def blocks_of(texts: pa.Table) -> Iterator[Block]:
         data, offsets = segments.text_bytes(texts.column("text"))
-        return [Block(data, offsets, length, bits)] + ([WordBlock(data, offsets, words, bits)] if words else [])
+        yield Block(data, offsets, length, bits)
+        if words:
+            yield WordBlock(data, offsets, words, bits)
 
     def first_names(texts: pa.Table) -> pa.Table:
         block = texts.column("block")[0].as_py()
@@ -281,9 +290,10 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, block
     schema = T.StructType([table.schema["row"], *T.StructType.fromDDL(result)])
 
     def cut(texts: pa.Table, told: pa.Table) -> pa.Table:
-        own, *more = blocks_of(texts)
-        gone, answers = np.zeros(len(own.data), bool), Answers(told)
-        for block in (own, *more) if texts.num_rows else ():
+        blocks, answers = blocks_of(texts), Answers(told)
+        own = next(blocks)
+        gone = own.covered(answers) if texts.num_rows else np.zeros(0, bool)
+        for block in blocks if texts.num_rows else ():
             gone |= block.covered(answers)
         n_gone = segments.running(gone)[own.offsets]
         begins = gone.copy()
