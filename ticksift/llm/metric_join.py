@@ -33,7 +33,7 @@ COSINE = 0.95
 SAMPLE_ROWS, MOST_PIVOTS = 8192, 512
 
 # Copying a vector to a cell costs about as much as comparing it so many times.
-COPY_COST = 256
+COPY_COST = 2048
 
 # How many vectors of a cell meet in one task, and how many of them are compared at once.
 PART_ROWS, TILE_ROWS = 16_384, 256

@@ -199,10 +199,10 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS, key: str = "vec_id"
     for at, total in rows.mapInArrow(_sums(size), "at long, total long").groupBy("at").agg(F.sum("total")).collect():
         sums[at] = total
     spread = covariance(rows, size, count, sums, np.eye(size))
+    if not spread.any():
+        return empty
     values, axes = leading_eigenvectors(spread, min(components, size))
     own = values > FLAT * np.trace(spread)
-    if not own.any():
-        return empty
     projection, explained = axes[:, own] / np.sqrt(values[own]), values[own] / np.trace(spread)
     error = np.abs(covariance(rows, size, count, sums, projection) - np.eye(own.sum())).max()
     found = rows.mapInArrow(_project(size, count, sums, projection, explained),
