@@ -317,4 +317,4 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, block
 def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur again."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return cut_repeats(docs, with_text=False).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    return cut_repeats(docs).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text")
