@@ -21,6 +21,9 @@ END_ID = 1
 # A task forgets the pieces it has encoded when there are more than this many.
 KNOWN_PIECES = 1_000_000
 
+# The library's results take some hundred bytes a piece, so they are made for so many at a time.
+PIECES_AT_ONCE = 8192
+
 LETTER = np.zeros(256, bool)
 LETTER[65:91] = LETTER[97:123] = True
 MARK = np.isin(np.arange(256), np.frombuffer(b".,!?;:#$%&*", np.uint8))
@@ -70,11 +73,13 @@ class Encoder:
             self._forget()
         new = [piece for piece in pieces if piece not in self.known]
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter(chain.from_iterable(x.ids for x in found), np.uint32, int(sizes.sum()))
-        self.ids = np.concatenate([self.ids, ids])
-        self.before = np.concatenate([self.before, self.before[-1] + np.cumsum(sizes)])
+        ids, sizes = [self.ids], []
+        for at in range(0, len(new), PIECES_AT_ONCE):
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(new[at:at + PIECES_AT_ONCE], add_special_tokens=False)]
+            sizes += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        self.ids = np.concatenate(ids)
+        self.before = np.concatenate([self.before, self.before[-1] + np.cumsum(sizes, dtype=np.int64)])
         return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
 
     def encode(self, texts: pa.Array, end: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
