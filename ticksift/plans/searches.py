@@ -155,7 +155,7 @@ def collection_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ result SQL
 
-def _found_sql(condition: str) -> str:
+def found_sql(condition: str) -> str:
     """Each acceptable original that the searches returned, as first found."""
     return f"""
 flat AS (SELECT r."round", r.searched_at, r.result_id, {sql.flat_sql('r.post', 'r.search_term')}
@@ -165,12 +165,12 @@ found AS (SELECT * FROM flat WHERE {sql.reason_sql()} IS NULL AND NOT {sql.is_re
 
 
 FETCHED_POSTS_SQL = f"""
-WITH {_found_sql('true')}
+WITH {found_sql('true')}
 SELECT {', '.join(TWEET_COLUMNS)} FROM found WHERE tweet_id NOT IN (SELECT tweet_id FROM tweets)
 """
 
 RUN_FROM_EMPTY_STORE_SQL = f"""
-WITH {sql.TERMS_CTE}, {_found_sql('r.search_term IN (SELECT term FROM terms)')},
+WITH {sql.TERMS_CTE}, {found_sql('r.search_term IN (SELECT term FROM terms)')},
 authors AS (SELECT user_id, min("round") AS first_round, count(*) AS posts FROM found
             WHERE user_id IS NOT NULL GROUP BY user_id),
 stored AS (SELECT a.* FROM (SELECT * FROM accounts LIMIT 0) a

@@ -9,6 +9,7 @@ finished step, which is what a restarted job resumes from.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,23 @@ class SnapshotStore:
         found = path.getFileSystem(conf).globStatus(path)
         return found is not None and len(found) > 0
 
+    def finished(self, pattern: str) -> list[str]:
+        """The folders matching ``pattern`` below the root whose last write came to its end."""
+        jvm = self.spark.sparkContext._jvm
+        mark = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{pattern}/_SUCCESS")
+        found = mark.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(mark)
+        return [file.getPath().getParent().toString() for file in found or ()]
+
+    def part_once(self, make: Callable[[], DataFrame], table: str, part: int) -> DataFrame:
+        """Part ``part`` of a table: as it was written, or made and written now.
+
+        A step that is repeated after a stop thus goes on with what it first decided.
+        """
+        path = f"{self.root}/{table}/part={part}"
+        if not self.finished(f"{table}/part={part}"):
+            self.append_part(make(), table, part)
+        return self.spark.read.parquet(path)
+
     def path(self, table: str, version: int | str) -> str:
         return f"{self.root}/{table}/v={version}"
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Keyed state that outgrows memory is kept in RocksDB on local disk and
@@ -27,15 +28,30 @@ def table_glob(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet*"
 
 
+def first_seen(stream: DataFrame, key: str, first: str | None = None) -> DataFrame:
+    """One row for each value of ``key``, in the batch in which it first arrives.
+
+    With ``first``, the least value of that column in this batch comes along. Spark's state store keeps the keys for all time, so a batch
+    costs by its own rows and not by those before it. A batch that is repeated after
+    a stop has the same time as before and so gives the same rows. Needs output
+    mode ``update``.
+    """
+    stream.sparkSession.conf.set(*STATE_STORE)
+    now = F.current_timestamp()
+    values = [] if first is None else [F.min(first).alias(first)]
+    return (stream.withColumn("seen_at", now).groupBy(key).agg(*values, F.min("seen_at").alias("seen_at"))
+            .filter(F.col("seen_at") == now).drop("seen_at"))
+
+
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None],
-                checkpoint: str, once: bool = True) -> None:
+                checkpoint: str, once: bool = True, mode: str = "append") -> None:
     """Run ``handle`` on every micro-batch until the input is drained.
 
     ``availableNow`` processes everything present and stops; the checkpoint
     records progress, so a restarted run continues after the last committed
     batch.
     """
-    writer = (stream.writeStream.foreachBatch(handle)
+    writer = (stream.writeStream.outputMode(mode).foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 minutes")
     writer.start().awaitTermination()

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticksift.functions import is_retweet, status_time
+from ticksift.functions import ascii_upper, is_retweet, status_time
 from ticksift.operators.listing import listing_terms
 from ticksift.operators.merge import new_authors
 from ticksift.operators.ordering import first_by
-from ticksift.operators.posts import arrival_order, filter_language, recent_window, with_created
+from ticksift.operators.posts import filter_language, recent_window, with_created
 from ticksift.operators.scores import earliest_attempt, pending_users, score_accounts
-from ticksift.operators.search import match_terms, page_order
+from ticksift.operators.search import match_terms, page_order, term_keys
 from ticksift.plans import sql
 from ticksift.plans.collection import staged_rows
 from ticksift.schemas import (ACCOUNTS, FEED_LINES, POLLED_STATUS, SCORE_ATTEMPT,
@@ -21,7 +21,7 @@ from ticksift.session import run_dir, use_utc
 from ticksift.sources.feed import parse_feed_lines
 from ticksift.sources.store import SnapshotStore
 from ticksift.sources.tables import TableFolder
-from ticksift.streaming.common import (STATE_STORE, run_batches, run_complete, table_glob,
+from ticksift.streaming.common import (STATE_STORE, first_seen, run_batches, run_complete, table_glob,
                                        table_stream)
 
 _IDS = T.StructType([T.StructField("tweet_id", T.LongType())])
@@ -120,12 +120,8 @@ def run_stream_dedupe_exact(spark: SparkSession, statuses: DataFrame, out: str)
     schema = T.StructType([T.StructField("id", T.LongType()),
                            T.StructField("polled_at", T.TimestampType())])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy("id").agg(F.min("polled_at").alias("polled_at"))
-        seen = store.read_parts("passed", schema, upto=batch_id).select("id")
-        store.append_part(first.join(seen, "id", "left_anti"), "passed", batch_id)
-
-    run_batches(statuses, handle, f"{out}/checkpoint")
+    run_batches(first_seen(statuses, "id", "polled_at"), lambda batch, number: store.append_part(batch, "passed", number),
+                f"{out}/checkpoint", mode="update")
     return store.read_parts("passed", schema)
 
 
@@ -166,26 +162,23 @@ def run_stream_hits_per_term(spark: SparkSession, statuses: DataFrame, listing:
                              out: str) -> DataFrame:
     """Running count of distinct English non-retweet posts per listed term.
 
-    A post is judged by its first arriving row (earliest poll). Each batch
-    keeps the first row of every id not seen in earlier batches, records the
-    ids, and adds its hits to the previous batch's counts, which are written
-    as a new version; the counts of the last batch are the result.
+    A post is judged by its first arriving row (earliest poll). The terms for
+    which a row counts are found first, so that Spark's state holds no more of a
+    post than those. Each batch adds its new posts to the previous batch's counts,
+    which are written as a new version; the last version is the result.
     """
     use_utc(spark)
     store = SnapshotStore(spark, out)
-    terms = listing_terms(listing)
-    seen_schema = T.StructType([T.StructField("id", T.LongType())])
+    keys = spark.read.parquet(store.write(term_keys(listing_terms(listing)), "terms", 0))
     counts_schema = T.StructType([T.StructField("term", T.StringType()),
                                   T.StructField("posts", T.LongType())])
+    counted = (F.col("lang") == F.lit("en")) & ~is_retweet(F.col("text"))
+    codes = F.array_sort(F.array_distinct(F.transform("entities.symbols", lambda s: ascii_upper(s["text"]))))
+    judged = statuses.select("id", F.struct("polled_at", F.when(counted, codes).alias("codes")).alias("judged"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first = first_by(batch, ["id"], arrival_order())
-        seen = store.read_parts("seen", seen_schema, upto=batch_id)
-        path = store.append_part(first.join(seen, "id", "left_anti"), "seen_rows", batch_id)
-        new = spark.read.schema(POLLED_STATUS).parquet(path)
-        store.append_part(new.select("id"), "seen", batch_id)
-        kept = new.filter((F.col("lang") == F.lit("en")) & ~is_retweet(F.col("text")))
-        hits = match_terms(kept, terms).groupBy("term").agg(F.count(F.lit(1)).alias("posts"))
+        hits = (batch.select(F.explode("judged.codes").alias("_key")).join(keys, "_key")
+                .groupBy("term").agg(F.count(F.lit(1)).alias("posts")))
         last = store.last_done(before=batch_id)
         if last is not None:
             hits = hits.unionByName(store.read("counts", last, counts_schema))
@@ -193,7 +186,7 @@ def run_stream_hits_per_term(spark: SparkSession, statuses: DataFrame, listing:
                     "counts", batch_id)
         store.mark_done(batch_id, "hits batch")
 
-    run_batches(statuses, handle, f"{out}/checkpoint")
+    run_batches(first_seen(judged, "id", "judged"), handle, f"{out}/checkpoint", mode="update")
     last = store.last_done()
     if last is None:
         return spark.createDataFrame([], counts_schema)
@@ -213,12 +206,10 @@ def run_stream_register_authors(spark: SparkSession, statuses: DataFrame, listin
     store = SnapshotStore(spark, out)
     terms = spark.read.parquet(store.write(listing_terms(listing), "terms", 0))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        authors = acceptable(carried_terms(batch, terms))
-        store.append_part(new_authors(_known_accounts(store, accounts, batch_id), authors),
-                          "accounts_added", batch_id)
-
-    run_batches(statuses, handle, f"{out}/checkpoint")
+    authors = acceptable(carried_terms(statuses, terms)).select("user_id").filter(F.col("user_id").isNotNull())
+    run_batches(first_seen(authors, "user_id"),
+                lambda batch, number: store.append_part(new_authors(accounts, batch), "accounts_added", number),
+                f"{out}/checkpoint", mode="update")
     return accounts.select(*ACCOUNTS.fieldNames()).unionByName(
         store.read_parts("accounts_added", ACCOUNTS))
 
