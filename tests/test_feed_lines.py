@@ -30,6 +30,11 @@ LINES = [
     (GOOD, "ok"),
     (json.dumps(post(text=None, extra=[1, {"a": 2}])), "ok"),
     ('{"id": 9007199254740993, "id_str": "9007199254740993", "user": {"id": 1}}', "ok"),
+    # A field name twice, and an extra field that is nested very deeply.
+    ('{"id": 1, "id": 2, "id_str": "2", "user": {"id": 1}, "x": 1, "x": {"y": 1, "y": 2}}', "ok"),
+    (GOOD[:-1] + ', "deep": ' + "[" * 1200 + "]" * 1200 + "}", "ok"),
+    (GOOD[:-1] + ', "text": {"a": 1, "a": 2}}', "bad_type"), (GOOD + '] {"a": 1}', "not_json"), ('[{"a": 1, "a": 2}]', "not_object"),
+    (json.dumps(post(favorite_count="5")), "bad_type"), (" \t" + GOOD + " \n", "ok"), ("5", "not_object"),
     ("", "not_json"), ("Exceeded connection limit", "not_json"), (GOOD[:-5], "not_json"),
     (GOOD + " trailing", "not_json"), (GOOD + GOOD, "not_json"), (GOOD + "," + GOOD, "not_json"),
     ("null", "not_object"), ("[]", "not_object"), (f"[{GOOD}]", "not_object"), ('"text"', "not_object"),

@@ -17,10 +17,13 @@ JOB_SETTINGS = {
     # The stored tweet rows are 45 derived columns checked by one long CASE;
     # inferring constraints through them grows combinatorially, so it is off.
     "spark.sql.constraintPropagation.enabled": "false",
+    # JSON allows a field name twice; the last one holds.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # Of the settings above, those a job may set on a running session.
-RUNTIME_SETTINGS = ("spark.sql.session.timeZone", "spark.sql.constraintPropagation.enabled")
+RUNTIME_SETTINGS = ("spark.sql.session.timeZone", "spark.sql.constraintPropagation.enabled",
+                    "spark.sql.variant.allowDuplicateKeys")
 
 
 def build_session(master: str | None = None, app_name: str = "ticksift",
@@ -42,7 +45,7 @@ def build_session(master: str | None = None, app_name: str = "ticksift",
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Prepare a session for a job: UTC days and times, no constraint inference."""
+    """Prepare a session for a job: UTC days and times, no constraint inference, lenient JSON names."""
     for key in RUNTIME_SETTINGS:
         spark.conf.set(key, JOB_SETTINGS[key])
 

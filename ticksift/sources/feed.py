@@ -12,8 +12,8 @@ from ticksift.schemas import STATUS
 
 # Post layout plus the column that catches a line that does not fit it.
 _PARSE_SCHEMA = T.StructType(STATUS.fields + [T.StructField("_corrupt_record", T.StringType())])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
-                  "allowSingleQuotes": "false", "allowUnquotedFieldNames": "false"}
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false", "maxNestingDepth": "1000000"}
+_PARSE_OPTIONS = _JSON_OPTIONS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 # Reasons in the order they are tested; 'ok' is a valid post.
 REASONS = ("not_json", "not_object", "bad_type", "missing_field", "ok")
@@ -51,34 +51,48 @@ def _texts_are_text(value: Column, dtype: T.DataType) -> Column | None:
     return None
 
 
-_RAW_TEXTS = _with_raw_texts(STATUS)
+# A list of two records: the line, and one that closes the list.
+_RAW_LINE = T.ArrayType(T.StructType(_with_raw_texts(STATUS).fields + [T.StructField("_end", T.LongType())]))
 
 
-def line_reason(line: Column, parsed: Column) -> Column:
+def raw_line(line: Column) -> Column:
+    """The line's texts as they stand, in a list that ends with the line's hash.
+
+    The post parser ignores whatever follows the first value of a line. Here the
+    hash is in second place only if the line is exactly one record or null.
+    """
+    closed = F.concat(F.lit("["), line, F.lit(',{"_end":'), F.xxhash64(line).cast("string"), F.lit("}]"))
+    return F.from_json(closed, _RAW_LINE, _JSON_OPTIONS)
+
+
+def line_reason(line: Column, parsed: Column, raw: Column) -> Column:
     """'not_json', 'not_object', 'bad_type', 'missing_field' or 'ok' for one line.
 
-    The post parser alone is too lenient: it ignores whatever follows the first
-    value, takes a list of one post for a post, and turns numbers and objects
-    into text. So the line must also be exactly one JSON value, an object, and
-    hold text where the layout has text. A repeated field name is not JSON here.
+    ``parsed`` and ``raw`` are the line as read by ``parsed_line`` and ``raw_line``.
+    The first is too lenient by itself, as it turns numbers and objects into text. A
+    repeated field name counts as JSON; the last one holds. Only lines that aren't
+    one record are read again, to tell other JSON values from broken ones.
     """
-    only = F.concat(F.lit("["), line, F.lit("]"))
-    is_json = F.try_parse_json(only).isNotNull() & (F.json_array_length(only) == 1)
-    raw = F.from_json(line, _RAW_TEXTS)
+    record = F.get(raw, F.lit(0))
+    single = (F.size(raw) == 2) & (F.get(raw, F.lit(1))["_end"] == F.xxhash64(line))
+    end = F.xxhash64(line).cast("string")
+    other = F.concat(F.lit("["), line, F.lit(","), end, F.lit("]"))
+    is_json = (F.json_array_length(other) == 2) & (F.get_json_object(other, "$[1]") == end)
     refused = parsed.isNull() | parsed["_corrupt_record"].isNotNull()
     missing = parsed["id"].isNull() | parsed["id_str"].isNull() | parsed["user"].isNull()
-    return (F.when(~F.coalesce(is_json, F.lit(False)), F.lit("not_json"))
-            .when(F.json_object_keys(line).isNull(), F.lit("not_object"))
-            .when(refused | ~_texts_are_text(raw, _RAW_TEXTS), F.lit("bad_type"))
+    return (F.when(~F.coalesce(single, F.lit(False)),
+                   F.when(F.coalesce(is_json, F.lit(False)), F.lit("not_object")).otherwise(F.lit("not_json")))
+            .when(record.isNull(), F.lit("not_object"))
+            .when(refused | ~_texts_are_text(record, _RAW_LINE.elementType), F.lit("bad_type"))
             .when(missing, F.lit("missing_field"))
             .otherwise(F.lit("ok")))
 
 
 def parse_feed_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``reason`` and ``post`` (the typed record, null unless the reason is 'ok')."""
-    with_parsed = lines.withColumn("_p", parsed_line(F.col(line)))
-    reason = line_reason(F.col(line), F.col("_p"))
+    with_parsed = lines.withColumns({"_p": parsed_line(F.col(line)), "_raw": raw_line(F.col(line))})
+    reason = line_reason(F.col(line), F.col("_p"), F.col("_raw"))
     post = F.struct(*[F.col("_p")[f.name].alias(f.name) for f in STATUS.fields])
     return (with_parsed.withColumn("reason", reason)
             .withColumn("post", F.when(F.col("reason") == "ok", post))
-            .drop("_p"))
+            .drop("_p", "_raw"))
