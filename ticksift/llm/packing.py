@@ -33,6 +33,9 @@ SLICE_BYTES = 8 << 20
 # BM25's usual constants: how soon repeats of a term stop counting, and how much length matters.
 K1, B = 1.2, 0.75
 
+# How many neighbours are sorted before the rest.
+NEAR = 32
+
 PIECE = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
          "offset long, ids binary")
 NAMES = [field.split()[0] for field in PIECE.split(", ")]
@@ -69,10 +72,14 @@ class Shard:
         at = segments.gather(self.places, starts, sizes)
         return np.bincount(self.text[at], self.weight[at], self.size)
 
-
-    def neighbours(self, seed: int) -> list[int]:
-        """All texts, the most related first; ties in the order of the texts."""
-        return np.argsort(-self.scores(seed), kind="stable").tolist()
+    def neighbours(self, seed: int, used: np.ndarray) -> Iterator[int]:
+        """All unused texts, the most related first; ties in the order of the texts."""
+        texts = np.flatnonzero(~used)
+        order = -self.scores(seed)[texts]
+        # A window rarely needs more than a few, so only those are put in order at first.
+        near = np.flatnonzero(order < np.partition(order, NEAR)[NEAR]) if len(order) > 4 * NEAR else texts[:0]
+        yield from texts[near[np.argsort(order[near], kind="stable")]].tolist()
+        yield from texts[np.argsort(order, kind="stable")[len(near):]].tolist()
 
 
 def fill_windows(lengths: np.ndarray, shard: Shard, window: int) -> Iterator[tuple[int, int, int, int, int]]:
@@ -89,7 +96,7 @@ def fill_windows(lengths: np.ndarray, shard: Shard, window: int) -> Iterator[tup
                     seed += 1
                 if seed == len(used):
                     return
-                text, near = seed, iter(shard.neighbours(seed))
+                text, near = seed, shard.neighbours(seed, used)
             used[text], done = True, 0
         take = min(window - filled, int(lengths[text]) - done)
         yield sequence, filled, text, done, done + take
@@ -97,7 +104,7 @@ def fill_windows(lengths: np.ndarray, shard: Shard, window: int) -> Iterator[tup
         text = text if done < lengths[text] else None
         if filled == window:
             sequence, filled = sequence + 1, 0
-            near = iter(()) if text is None else iter(shard.neighbours(text))
+            near = iter(()) if text is None else shard.neighbours(text, used)
 
 
 def telling_terms(ids: np.ndarray, bounds: np.ndarray, frequency: np.ndarray) -> np.ndarray:
