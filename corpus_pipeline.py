@@ -32,22 +32,24 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """Add ``row_key``, which differs from row to row even where ids are null or repeated.
+    """Each row as struct ``row``, so that no name can clash, and its ``row_key``.
 
-    Its first part follows from the row's content. The table is written, so that keys stay the same.
+    The key differs from row to row even where ids are null or repeated. Its first
+    part follows from the row's content. The table is written, so that keys stay the same.
     """
-    key = F.struct(F.xxhash64(*docs.columns).alias("content"), F.monotonically_increasing_id().alias("place"))
-    return written(docs.withColumn("row_key", key), "keyed-documents")
+    key = F.struct(F.xxhash64("row").alias("content"), F.monotonically_increasing_id().alias("place"))
+    return written(docs.select(F.struct("*").alias("row")).withColumn("row_key", key), "keyed-documents")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each near-duplicate group, that with the smallest id; null ids come last."""
     rows = keyed(docs)
-    groups = simhash.near_duplicates(rows, key="row_key.place").select(F.col("doc_id").alias("place"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    groups = (simhash.near_duplicates(rows.select("row_key.place", "row.text"), key="place")
+              .select(F.col("doc_id").alias("place"), "component_id"))
+    order = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "row_key")
     first = (rows.select(order.alias("order"), "row_key.place").join(groups, "place")
              .groupBy("component_id").agg(F.min("order").alias("order")).select("order.row_key"))
-    return rows.join(first, "row_key", "left_semi").select(*docs.columns)
+    return rows.join(first, "row_key", "left_semi").select("row.*")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -60,10 +62,11 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or drop documents until the sources have their target weights."""
     rows = keyed(docs)
-    copies = (mixing.mix_sources(rows, key="row_key", drawn_by="doc_id").filter("copies > 0")
+    own = rows.select("row_key", "row.doc_id", "row.text", "row.source")
+    copies = (mixing.mix_sources(own, key="row_key", drawn_by="doc_id").filter("copies > 0")
               .select(F.col("doc_id").alias("row_key"), "copies"))
-    repeated = rows.join(copies, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return repeated.select(*docs.columns)
+    return (rows.join(copies, "row_key")
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
