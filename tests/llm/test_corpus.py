@@ -176,6 +176,30 @@ def test_sharding(docs, empty):
     assert sharding.assign_shards(empty).count() == 0
 
 
+def test_written_shards(spark, docs, tmp_path):
+    """Columns that the writer uses itself stay as they are; null texts count no bytes; an empty table gives no rows."""
+    for name, table in (("some", docs.withColumn("shard", F.lit("own")).withColumn("row", F.lit(1))), ("none", docs.limit(0))):
+        folder = str(tmp_path / name)
+        table.write.parquet(f"{folder}/documents.parquet")
+        found = {r.doc_id: r.n_bytes for r in sharding.sharded_documents(spark, folder).collect()}
+        assert found == ({i: len((t or "").encode()) for i, t in enumerate(TEXTS)} if name == "some" else {})
+    sharding.write_shards(docs.withColumn("shard", F.lit("own")), f"{tmp_path}/out", limit=1500)
+    rows = spark.read.parquet(f"{tmp_path}/out")
+    assert {r.row.shard for r in rows.collect()} == {"own"} and rows.count() == len(TEXTS)
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    # Made-up texts, with columns named as those that the stages use themselves.
+    rows = [(i, " ".join(f"{k}{n}" for n in range(30)) + ".", i, i, i, i, i) for i, k in enumerate("abcd")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, copy int, copies int, row_key int, `a.b` int, row int").withColumn("source", F.lit("s"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        for table in (docs, docs.limit(0)):
+            out = stage(spark, table, "")
+            assert out.columns == docs.columns, name
+            found = sorted(tuple(r)[2:7] for r in out.collect())
+            assert found == ([(i,) * 5 for i in range(4)] if table is docs else []), name
+
+
 def test_mixing(docs, empty):
     rows = mixing.mix_sources(docs).collect()
     assert len(rows) == len(TEXTS) and all(r.taken == r.size * r.copies and r.copies <= 3 for r in rows)

@@ -264,7 +264,7 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, block
     """
     total = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
     blocks, bits = total // block_bytes + 1, max(1, (total // bucket_bytes).bit_length())
-    others = [F.col(name) for name in docs.columns if name != text]
+    others = [F.col(f"`{name}`") for name in docs.columns if name != text]
     table = docs.select(F.struct(*others).alias("row"), F.col(text).alias("text"))
     # One shuffle of the texts serves all three passes over the blocks.
     dealt = table.withColumn("block", F.pmod(F.xxhash64("row", "text"), F.lit(blocks))).repartition(blocks, "block")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ticksift.llm.storage import written
 from ticksift.session import run_dir
@@ -73,14 +74,23 @@ def assign_shards(docs: DataFrame, key: str = "doc_id", text: str = "text", limi
 
 
 def write_shards(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text", limit: int = SHARD_BYTES) -> None:
-    """Write each shard as one Parquet file under ``path/shard=...``."""
+    """Write each shard as one Parquet file under ``path/shard=...``, each row as struct ``row``.
+
+    Every shard is written by a task of its own. An empty table gives no files.
+    """
     placed = assign_shards(docs, key, text, limit)
-    shards = max(1, placed.select("shard").distinct().count())
-    placed.repartition(shards, "shard").select("row.*", "shard").write.partitionBy("shard").parquet(path)
+    # One row for each shard, so one task numbers them easily.
+    numbers = written(placed.select("shard").distinct().withColumn(
+        "number", (F.row_number().over(Window.orderBy("shard")) - 1).cast("int")), "shard-numbers")
+    (placed.join(numbers, "shard").repartitionById(max(1, numbers.count()), "number")
+     .select("row", "shard").write.partitionBy("shard").parquet(path))
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents in shards of at most 64 MiB of text and report each one's place."""
     path = f"{run_dir(spark, 'shards')}/documents"
-    write_shards(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"), path)
-    return spark.read.parquet(path).select("doc_id", "shard", F.octet_length("text").cast("long").alias("n_bytes"))
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    write_shards(docs, path)
+    row = StructType([StructField("row", docs.schema), StructField("shard", StringType())])
+    return spark.read.schema(row).parquet(path).select(
+        "row.doc_id", "shard", F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long").alias("n_bytes"))
