@@ -34,7 +34,7 @@ def first_seen(stream: DataFrame, key: str, first: str | None = None) -> DataFra
     With ``first``, the least value of that column in this batch comes along. Spark's state store keeps the keys for all time, so a batch
     costs by its own rows and not by those before it. A batch that is repeated after
     a stop has the same time as before and so gives the same rows. Needs output
-    mode ``update``.
+    mode ``update``, and a clock that isn't set back between batches.
     """
     stream.sparkSession.conf.set(*STATE_STORE)
     now = F.current_timestamp()
