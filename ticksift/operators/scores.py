@@ -7,6 +7,8 @@ account is tried once: only pending rows ever change.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -148,6 +150,27 @@ def mark_failed(accounts: DataFrame, attempts: DataFrame) -> DataFrame:
     return _apply(accounts, earliest_attempt(attempts), write_failed=True, write_scored=False)
 
 
+def repair_accounts(accounts: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Write scored accounts anew that lack a score, or failed although a full result exists.
+
+    A damaged account takes all its fields from its earliest complete attempt, so
+    that no row mixes two results. Adds ``repair``: 'repaired', 'damaged' (no
+    complete attempt exists) or null. Pending accounts stay as they are.
+    """
+    scores = [name for name in SCORED_COLUMNS if name.startswith(("cap_", "display_", "raw_"))]
+    missing = reduce(lambda a, b: a | b, [F.col(name).isNull() for name in scores])
+    damaged = F.coalesce((F.col("id_str") == F.lit(SUSPENDED)) | (F.col("id_str").isNotNull() & missing), F.lit(False))
+    results = attempts.filter(F.col("error").isNull()).select(
+        "user_id", *[c.alias("_new_" + n) for c, n in zip(scored_values(), SCORED_COLUMNS)])
+    complete = results.na.drop(subset=["_new_id_str", *["_new_" + name for name in scores]])
+    chosen = first_by(complete, ["user_id"], [F.col("_new_" + name) for name in ("date_updated_iso", "cap_english", *SCORED_COLUMNS)])
+    joined = accounts.select(*ACCOUNT_COLUMNS, damaged.alias("_damaged")).join(chosen, "user_id", "left")
+    mended = F.col("_damaged") & F.col("_new_id_str").isNotNull()
+    columns = [F.when(mended, F.col("_new_" + name)).otherwise(F.col(name)).alias(name) if name in SCORED_COLUMNS else F.col(name)
+               for name in ACCOUNT_COLUMNS]
+    return joined.select(*columns, F.when(mended, F.lit("repaired")).when(F.col("_damaged"), F.lit("damaged")).alias("repair"))
+
+
 def skip_scanned(candidates: DataFrame, accounts: DataFrame) -> DataFrame:
     """Candidates whose account exists and is still pending."""
     return (candidates.select("user_id").distinct()

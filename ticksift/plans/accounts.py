@@ -150,6 +150,15 @@ def incremental_scoring(spark: SparkSession, folder: str, n: int = 50_000) -> Da
                                    run_dir(spark, "incremental_scoring"), n)
 
 
+def repair_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Mend half-written and wrongly failed accounts: the new snapshot, and a list of those to score again."""
+    t = _tables(spark, folder)
+    store = SnapshotStore(spark, run_dir(spark, "repair_accounts"))
+    mended = spark.read.parquet(store.write(SC.repair_accounts(t.accounts, t.score_attempts), "accounts", 0))
+    store.write(mended.filter("repair = 'damaged'").select("user_id"), "to_score_again", 0)
+    return mended
+
+
 def count_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return M.count_accounts(_tables(spark, folder).accounts)
 
@@ -209,6 +218,18 @@ APPLY_SCORES_SQL = _apply_sql(
     failed=False, scored=True)
 MARK_FAILED_SQL = _apply_sql("", failed=True, scored=False)
 
+_SCORES = [name for name in SCORED_COLUMNS if name.startswith(("cap_", "display_", "raw_"))]
+_DAMAGED = f"coalesce(a.id_str = 'suspended' OR (a.id_str IS NOT NULL AND ({' OR '.join(f'a.{c} IS NULL' for c in _SCORES)})), false)"
+REPAIR_ACCOUNTS_SQL = f"""
+WITH f AS (SELECT * FROM (SELECT user_id, requested_at AS f_at, error, response AS r FROM score_attempts)
+           WHERE error IS NULL AND {_ID} IS NOT NULL AND {' AND '.join(f'{_source(c)} IS NOT NULL' for c in _SCORES)}
+           QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY f_at, r.cap.english) = 1)
+SELECT a.user_id,
+  {', '.join(f'CASE WHEN {_DAMAGED} AND f.user_id IS NOT NULL THEN {_source(c)} ELSE a.{c} END AS {c}' for c in SCORED_COLUMNS)},
+  a.botolite_bs, CASE WHEN {_DAMAGED} THEN if(f.user_id IS NULL, 'damaged', 'repaired') END AS repair
+FROM accounts a LEFT JOIN f USING (user_id)
+"""
+
 PENDING_ACCOUNTS_SQL = "SELECT user_id FROM accounts WHERE id_str IS NULL"
 
 LOOKUP_ACCOUNTS_SQL = """

@@ -10,8 +10,9 @@ from ticksift.functions import is_retweet
 from ticksift.operators.listing import listing_terms
 from ticksift.operators.merge import new_authors
 from ticksift.operators.ordering import first_by
-from ticksift.operators.posts import flatten_columns
+from ticksift.operators.posts import filter_language, flatten_columns, latest_poll, recent_window, with_created
 from ticksift.operators.scores import score_accounts
+from ticksift.operators.search import match_terms
 from ticksift.operators.validate import reject_reason
 from ticksift.plans import sql
 from ticksift.plans.accounts import SCORE_ACCOUNTS_SQL
@@ -153,6 +154,36 @@ def collection_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return search_gaps(listing_terms(t.listing), t.search_results)
 
 
+def coverage(terms: DataFrame, posts: DataFrame, results: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per term, how many of the posts that its searches should have found they did find.
+
+    ``posts`` has ``id``, ``created_ts`` and ``entities``. A term's search times are
+    kept in one list: one for each round.
+    """
+    good = results.filter(F.col("error").isNull())
+    times = (good.groupBy(F.col("search_term").alias("term")).agg(F.collect_set("searched_at").alias("times"))
+             .join(terms.select("term"), "term", "left_semi"))
+    covers = F.exists("times", lambda at: recent_window(F.col("created_ts"), at))
+    due = match_terms(posts, terms).select("term", "id", "created_ts").join(times, "term").filter(covers).select("term", "id")
+    returned = (good.filter("post.id IS NOT NULL").select(F.col("search_term").alias("term"), F.col("post.id").alias("id"))
+                .distinct().withColumn("returned", F.lit(1)))
+    held = (results.select("post.id").union(stored.select("tweet_id")).filter("id IS NOT NULL")
+            .distinct().withColumn("held", F.lit(1)))
+    counts = (due.join(returned, ["term", "id"], "left").join(held, "id", "left").groupBy("term")
+              .agg(F.count("*").alias("due"), F.count("returned").alias("found"),
+                   F.count(F.when(F.col("held").isNull(), 1)).alias("lost")))
+    whole = terms.select("term").join(times.select("term", F.size("times").cast("long").alias("searches")), "term", "left")
+    return whole.join(counts, "term", "left").na.fill(0).select("term", "searches", "due", "found", "lost")
+
+
+def search_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of what was posted on each cashtag the searches brought in."""
+    use_utc(spark)
+    t = TableFolder(spark, folder)
+    posts = with_created(filter_language(latest_poll(t.statuses))).select("id", "created_ts", "entities")
+    return coverage(listing_terms(t.listing), posts, t.search_results, t.tweets)
+
+
 # ------------------------------------------------------------ result SQL
 
 def found_sql(condition: str) -> str:
@@ -191,3 +222,17 @@ SELECT *, (SELECT max(searched_at) FROM good g WHERE g.term = gaps.term AND g."r
        (SELECT min(searched_at) FROM good g WHERE g.term = gaps.term AND g."round" > last_round) AS searched_after
 FROM gaps
 """
+
+SEARCH_COVERAGE_SQL = f"""
+WITH {sql.TERMS_CTE}, {sql.LATEST_CTE}, {sql.MATCHES_CTE},
+searches AS (SELECT DISTINCT search_term AS term, searched_at FROM search_results WHERE error IS NULL),
+due AS (SELECT DISTINCT m.term, m.id FROM matches m JOIN latest l USING (id) JOIN searches s USING (term)
+        WHERE l.lang = 'en' AND {sql.status_time('l.created_at')} <= s.searched_at
+          AND {sql.status_time('l.created_at')} > s.searched_at - INTERVAL 7 DAY),
+marked AS (SELECT term, (term, id) IN (SELECT (search_term, post.id) FROM search_results WHERE error IS NULL AND post.id IS NOT NULL) AS found,
+             id NOT IN (SELECT post.id FROM search_results WHERE post.id IS NOT NULL) AND id NOT IN (SELECT tweet_id FROM tweets) AS lost
+           FROM due)
+SELECT term, (SELECT count(*) FROM searches s WHERE s.term = terms.term) AS searches, count(found) AS due,
+       count(*) FILTER (found) AS found, count(*) FILTER (lost) AS lost
+FROM terms LEFT JOIN marked USING (term) GROUP BY term
+"""

@@ -10,18 +10,20 @@ from pyspark.sql import types as T
 
 from ticksift.schemas import STATUS
 
-# Post layout plus the column that catches a line that does not fit it.
-_PARSE_SCHEMA = T.StructType(STATUS.fields + [T.StructField("_corrupt_record", T.StringType())])
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false", "maxNestingDepth": "1000000"}
 _PARSE_OPTIONS = _JSON_OPTIONS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
+# Fields that no post lacks.
+NEEDED = ("id", "id_str", "user")
+
 # Reasons in the order they are tested; 'ok' is a valid post.
 REASONS = ("not_json", "not_object", "bad_type", "missing_field", "ok")
 
 
-def parsed_line(line: Column) -> Column:
-    """The line parsed with the declared post layout (type errors set ``_corrupt_record``)."""
-    return F.from_json(line, _PARSE_SCHEMA, _PARSE_OPTIONS)
+def parsed_line(line: Column, layout: T.StructType = STATUS) -> Column:
+    """The line parsed with the declared layout (type errors set ``_corrupt_record``)."""
+    schema = T.StructType(layout.fields + [T.StructField("_corrupt_record", T.StringType())])
+    return F.from_json(line, schema, _PARSE_OPTIONS)
 
 
 def _with_raw_texts(dtype: T.DataType) -> T.DataType:
@@ -51,21 +53,23 @@ def _texts_are_text(value: Column, dtype: T.DataType) -> Column | None:
     return None
 
 
-# A list of two records: the line, and one that closes the list.
-_RAW_LINE = T.ArrayType(T.StructType(_with_raw_texts(STATUS).fields + [T.StructField("_end", T.LongType())]))
+def _raw_layout(layout: T.StructType) -> T.ArrayType:
+    """A list of two records: the line, and one that closes the list."""
+    return T.ArrayType(T.StructType(_with_raw_texts(layout).fields + [T.StructField("_end", T.LongType())]))
 
 
-def raw_line(line: Column) -> Column:
+def raw_line(line: Column, layout: T.StructType = STATUS) -> Column:
     """The line's texts as they stand, in a list that ends with the line's hash.
 
     The post parser ignores whatever follows the first value of a line. Here the
     hash is in second place only if the line is exactly one record or null.
     """
     closed = F.concat(F.lit("["), line, F.lit(',{"_end":'), F.xxhash64(line).cast("string"), F.lit("}]"))
-    return F.from_json(closed, _RAW_LINE, _JSON_OPTIONS)
+    return F.from_json(closed, _raw_layout(layout), _JSON_OPTIONS)
 
 
-def line_reason(line: Column, parsed: Column, raw: Column) -> Column:
+def line_reason(line: Column, parsed: Column, raw: Column, layout: T.StructType = STATUS,
+                needed: tuple[str, ...] = NEEDED) -> Column:
     """'not_json', 'not_object', 'bad_type', 'missing_field' or 'ok' for one line.
 
     ``parsed`` and ``raw`` are the line as read by ``parsed_line`` and ``raw_line``.
@@ -79,20 +83,28 @@ def line_reason(line: Column, parsed: Column, raw: Column) -> Column:
     other = F.concat(F.lit("["), line, F.lit(","), end, F.lit("]"))
     is_json = (F.json_array_length(other) == 2) & (F.get_json_object(other, "$[1]") == end)
     refused = parsed.isNull() | parsed["_corrupt_record"].isNotNull()
-    missing = parsed["id"].isNull() | parsed["id_str"].isNull() | parsed["user"].isNull()
+    missing = reduce(lambda a, b: a | b, [parsed[name].isNull() for name in needed])
     return (F.when(~F.coalesce(single, F.lit(False)),
                    F.when(F.coalesce(is_json, F.lit(False)), F.lit("not_object")).otherwise(F.lit("not_json")))
             .when(record.isNull(), F.lit("not_object"))
-            .when(refused | ~_texts_are_text(record, _RAW_LINE.elementType), F.lit("bad_type"))
+            .when(refused | ~_texts_are_text(record, _raw_layout(layout).elementType), F.lit("bad_type"))
             .when(missing, F.lit("missing_field"))
             .otherwise(F.lit("ok")))
 
 
-def parse_feed_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``reason`` and ``post`` (the typed record, null unless the reason is 'ok')."""
-    with_parsed = lines.withColumns({"_p": parsed_line(F.col(line)), "_raw": raw_line(F.col(line))})
-    reason = line_reason(F.col(line), F.col("_p"), F.col("_raw"))
-    post = F.struct(*[F.col("_p")[f.name].alias(f.name) for f in STATUS.fields])
+def parse_lines(lines: DataFrame, line: str, layout: T.StructType, needed: tuple[str, ...], out: str) -> DataFrame:
+    """Add ``reason`` and column ``out`` (the record in its layout, null unless the reason is 'ok').
+
+    A record is good when it fits the layout and none of the ``needed`` fields is null.
+    """
+    with_parsed = lines.withColumns({"_p": parsed_line(F.col(line), layout), "_raw": raw_line(F.col(line), layout)})
+    reason = line_reason(F.col(line), F.col("_p"), F.col("_raw"), layout, needed)
+    record = F.struct(*[F.col("_p")[f.name].alias(f.name) for f in layout.fields])
     return (with_parsed.withColumn("reason", reason)
-            .withColumn("post", F.when(F.col("reason") == "ok", post))
+            .withColumn(out, F.when(F.col("reason") == "ok", record))
             .drop("_p", "_raw"))
+
+
+def parse_feed_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``reason`` and ``post`` (the typed record, null unless the reason is 'ok')."""
+    return parse_lines(lines, line, STATUS, NEEDED, "post")
