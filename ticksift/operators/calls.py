@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ticksift.operators.enrich import _ship_by_value
+from ticksift.operators.pace import AskedToWait
 
 ANSWERS = pa.schema([("user_id", pa.int64()), ("payload", pa.string()), ("error", pa.string()), ("waits", pa.int64())])
 ANSWERS_DDL = "user_id long, payload string, error string, waits long"
@@ -27,14 +28,6 @@ ANSWERS_DDL = "user_id long, payload string, error string, waits long"
 LOGS = 64
 
 
-class AskedToWait(Exception):
-    """Raised by a service that wants the same question again after some seconds."""
-
-    def __init__(self, seconds: float = 0.0):
-        super().__init__(f"wait {seconds} s")
-        self.seconds = seconds
-
-
 class NoAnswerYet(Exception):
     """Raised by a service that has no answer for an account at present; the account stays pending."""
 

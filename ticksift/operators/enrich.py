@@ -2,10 +2,11 @@
 
 The search service (one term -> many post records) and the scoring service
 (one account -> one response) are reached through functions the caller
-passes in; their credentials stay inside those functions. Each partition
-runs its own calls at ``rate / partitions`` calls per second, retries the
-errors it is told to retry, and turns a call that keeps failing into an error
-row, so one failure never stops the other keys. Spark may rerun a partition,
+passes in; their credentials stay inside those functions. A call that fails is
+repeated as often as the caller allows and then becomes an error row, so one
+failure never stops the other keys. A service can raise ``AskedToWait`` to be asked
+again after a time that it names. All tasks share one limit on calls per second;
+it needs as many free cores as there are partitions. Spark may rerun a partition,
 which repeats its calls: write the output before using it.
 """
 
@@ -14,19 +15,23 @@ from __future__ import annotations
 import json
 import sys
 import sysconfig
-import time
 from datetime import datetime, timezone
 from typing import Any, Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from ticksift.operators.pace import AskedToWait, Later, in_turn, under_limit
 from ticksift.schemas import SCORE_RESPONSE, STATUS
 
-FETCH_SCHEMA = "term string, position bigint, payload string, tries int, error string"
-ENRICH_SCHEMA = "user_id bigint, requested_at timestamp, payload string, tries int, error string"
+FETCHED = pa.schema([("term", pa.string()), ("position", pa.int64()), ("payload", pa.string()), ("tries", pa.int32()),
+                     ("error", pa.string())])
+FETCHED_DDL = "term string, position bigint, payload string, tries int, error string"
+ENRICHED = pa.schema([("user_id", pa.int64()), ("requested_at", pa.timestamp("us", "UTC")), ("payload", pa.string()),
+                      ("tries", pa.int32()), ("error", pa.string())])
+ENRICHED_DDL = "user_id bigint, requested_at timestamp, payload string, tries int, error string"
 
 
 def _ship_by_value(*fns: Callable) -> None:
@@ -45,67 +50,59 @@ def _ship_by_value(*fns: Callable) -> None:
         cloudpickle.register_pickle_by_value(top)
 
 
-class _Pacer:
-    """Spaces calls so one partition makes at most ``per_second`` calls per second."""
+def _attempt(fn: Callable, max_tries: int, wait_s: float, retry_on: tuple) -> Callable:
+    """One call as a step: (row, result, tries, error text), or when to call again."""
+    def call(row: Row, tries: int):
+        try:
+            return row, fn(row), tries, None
+        except AskedToWait as wait:
+            return Later(wait.seconds, tries)
+        except Exception as exc:
+            if isinstance(exc, retry_on) and tries < max_tries:
+                return Later(wait_s, tries + 1)
+            return row, None, tries, f"{type(exc).__name__}: {exc}"
+    return call
 
-    def __init__(self, per_second: float | None):
-        self.gap = 0.0 if not per_second else 1.0 / per_second
-        self.last = 0.0
 
-    def wait(self) -> None:
-        if self.gap:
-            pause = self.last + self.gap - time.monotonic()
-            if pause > 0:
-                time.sleep(pause)
-            self.last = time.monotonic()
+def _call_for_each(keys: DataFrame, by: str, call: Callable, rows_of: Callable, layout: pa.Schema, ddl: str,
+                   rate_per_s: float | None, partitions: int | None) -> DataFrame:
+    """Call for every row of ``keys``; ``rows_of`` turns an answer into rows of ``layout``."""
+    k = partitions or keys.sparkSession.sparkContext.defaultParallelism
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = (Row(**row) for batch in batches for row in batch.to_pylist())
+        answers = under_limit(own, call, rate_per_s) if rate_per_s else in_turn(own, call)
+        for answer in answers:
+            rows = rows_of(*answer)
+            yield pa.RecordBatch.from_pylist([dict(zip(layout.names, row)) for row in rows], layout)
 
-def _call(fn: Callable, arg, max_tries: int, wait_s: float, retry_on: tuple, pacer: _Pacer):
-    """(result, tries, error text) for one key; ``error`` is set only after the last try."""
-    for attempt in range(1, max_tries + 1):
-        pacer.wait()
-        try:
-            return fn(arg), attempt, None
-        except retry_on as exc:
-            if attempt == max_tries:
-                return None, attempt, f"{type(exc).__name__}: {exc}"
-            time.sleep(wait_s)
-        except Exception as exc:
-            return None, attempt, f"{type(exc).__name__}: {exc}"
-    return None, max_tries, "no tries"
+    return keys.repartition(k, by).mapInArrow(run, ddl, barrier=bool(rate_per_s))
 
 
 def _as_json(value: Any) -> str:
     return value if isinstance(value, str) else json.dumps(value)
 
 
-def fetch_by_term(terms: DataFrame, fetch: Callable[[str], Iterable[Any]], max_tries: int = 10,
-                  wait_s: float = 10.0, retry_on: tuple = (Exception,),
-                  rate_per_s: float | None = None, partitions: int | None = None) -> DataFrame:
+def fetch_by_term(terms: DataFrame, fetch: Callable[[Any], Iterable[Any]], max_tries: int = 10,
+                  wait_s: float = 10.0, retry_on: tuple = (Exception,), rate_per_s: float | None = None,
+                  partitions: int | None = None, whole_rows: bool = False) -> DataFrame:
     """One row per post record the search function returns for each term.
 
-    ``fetch(term)`` returns post records (dicts or JSON text). After
-    ``max_tries`` failed tries a term gives one row with ``error`` set and no
-    payload, and the next term goes on. ``tries`` counts the tries used.
+    ``fetch(term)`` returns post records (dicts or JSON text); with ``whole_rows``
+    it gets the term's row of ``terms``. After ``max_tries`` failed tries a term
+    gives one row with ``error`` set and no payload, and the next term goes on.
+    ``tries`` counts the tries used.
     """
     _ship_by_value(fetch)
-    k = partitions or terms.sparkSession.sparkContext.defaultParallelism
-    per_part = None if not rate_per_s else rate_per_s / k
+    call = _attempt(lambda row: list(fetch(row if whole_rows else row.term)), max_tries, wait_s, retry_on)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pacer = _Pacer(per_part)
-        for pdf in batches:
-            rows = []
-            for term, position in zip(pdf["term"], pdf["position"]):
-                found, tries, error = _call(lambda t: list(fetch(t)), term, max_tries, wait_s,
-                                            retry_on, pacer)
-                if error is not None:
-                    rows.append((term, position, None, tries, error))
-                for record in found or []:
-                    rows.append((term, position, _as_json(record), tries, None))
-            yield pd.DataFrame(rows, columns=["term", "position", "payload", "tries", "error"])
+    def rows_of(row, found, tries, error):
+        if error is not None:
+            return [(row.term, row.position, None, tries, error)]
+        return [(row.term, row.position, _as_json(record), tries, None) for record in found]
 
-    return terms.select("term", "position").repartition(k, "term").mapInPandas(run, FETCH_SCHEMA)
+    keys = terms if whole_rows else terms.select("term", "position")
+    return _call_for_each(keys, "term", call, rows_of, FETCHED, FETCHED_DDL, rate_per_s, partitions)
 
 
 def fetched_statuses(fetched: DataFrame) -> DataFrame:
@@ -115,26 +112,22 @@ def fetched_statuses(fetched: DataFrame) -> DataFrame:
             .select("term", "position", "post.*"))
 
 
-def enrich_by_key(keys: DataFrame, score: Callable[[int], Any], max_tries: int = 1,
-                  wait_s: float = 0.0, retry_on: tuple = (Exception,),
-                  rate_per_s: float | None = None, partitions: int | None = None) -> DataFrame:
-    """One response or one error row per ``user_id``, stamped with the request time."""
+def enrich_by_key(keys: DataFrame, score: Callable[[Any], Any], max_tries: int = 1, wait_s: float = 0.0,
+                  retry_on: tuple = (Exception,), rate_per_s: float | None = None,
+                  partitions: int | None = None, whole_rows: bool = False) -> DataFrame:
+    """One response or one error row per ``user_id``, stamped with the time of the answer.
+
+    ``score`` gets the id or, with ``whole_rows``, the account's row of ``keys``.
+    """
     _ship_by_value(score)
-    k = partitions or keys.sparkSession.sparkContext.defaultParallelism
-    per_part = None if not rate_per_s else rate_per_s / k
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pacer = _Pacer(per_part)
-        for pdf in batches:
-            rows = []
-            for user_id in pdf["user_id"]:
-                at = datetime.now(timezone.utc)
-                result, tries, error = _call(score, int(user_id), max_tries, wait_s, retry_on, pacer)
-                payload = None if error is not None or result is None else _as_json(result)
-                rows.append((int(user_id), at, payload, tries, error))
-            yield pd.DataFrame(rows, columns=["user_id", "requested_at", "payload", "tries", "error"])
-
-    return keys.select("user_id").repartition(k, "user_id").mapInPandas(run, ENRICH_SCHEMA)
+    call = _attempt(lambda row: score(row if whole_rows else row.user_id), max_tries, wait_s, retry_on)
+
+    def rows_of(row, found, tries, error):
+        payload = None if found is None else _as_json(found)
+        return [(row.user_id, datetime.now(timezone.utc), payload, tries, error)]
+
+    return _call_for_each(keys if whole_rows else keys.select("user_id"), "user_id", call, rows_of, ENRICHED, ENRICHED_DDL,
+                          rate_per_s, partitions)
 
 
 def enriched_attempts(enriched: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
-"""Score all pending accounts through a service, here one that answers with the stored attempts."""
+"""Searches and scores through a caller's service, here ones that answer with the recorded searches and attempts."""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticksift.operators.calls import AskedToWait, NoAnswerYet, call_service
-from ticksift.operators.scores import attempt_outcome, score_accounts
+from ticksift.operators.enrich import enrich_by_key, enriched_attempts, fetch_by_term
+from ticksift.operators.scores import attempt_outcome, pending_users, score_accounts
 from ticksift.schemas import SCORE_ATTEMPT
 from ticksift.session import run_dir, use_utc
 from ticksift.sources.store import SnapshotStore
@@ -48,6 +51,49 @@ def stored_answers(attempts: DataFrame) -> DataFrame:
     return attempts.groupBy("user_id").agg(answers.alias("answers"))
 
 
+def recorded_search(search: Row) -> list[str]:
+    """A service that finds what the recorded search found, or fails as it did."""
+    if search.error is not None:
+        raise ConnectionError(search.error)
+    return search.posts
+
+
+def fetch_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeat every recorded search: a row for each post found, or one with the error.
+
+    ``position`` is the search's round. The posts of a search are one page, so
+    they fit a row.
+    """
+    use_utc(spark)
+    results = TableFolder(spark, folder).search_results
+    posts = F.transform(F.sort_array(F.collect_list(F.when(F.col("post").isNotNull(), F.struct("result_id", F.to_json("post").alias("post"))))),
+                        lambda x: x["post"])
+    searches = (results.groupBy(F.col("search_term").alias("term"), F.col("round").alias("position"), "searched_at")
+                .agg(F.max("error").alias("error"), posts.alias("posts")))
+    fetched = fetch_by_term(searches, recorded_search, max_tries=2, wait_s=0.0, whole_rows=True)
+    return spark.read.parquet(SnapshotStore(spark, run_dir(spark, "fetch_terms")).write(fetched, "fetched", 0))
+
+
+class RecordedScores(StoredAnswers):
+    """As ``StoredAnswers``, but gives the response alone and fails with the stored error."""
+
+    def __call__(self, account: Row) -> dict | None:
+        answer = json.loads(super().__call__(account))
+        if "error" in answer:
+            raise LookupError(answer["error"])
+        return answer.get("response")
+
+
+def enrich_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ask once for the score of every pending account: its response, or the error."""
+    use_utc(spark)
+    tables = TableFolder(spark, folder)
+    asked = (pending_users(tables.accounts).join(stored_answers(tables.score_attempts), "user_id", "left")
+             .withColumn("answers", F.coalesce("answers", F.array())))
+    enriched = enriched_attempts(enrich_by_key(asked, RecordedScores(), whole_rows=True))
+    return spark.read.parquet(SnapshotStore(spark, run_dir(spark, "enrich_accounts")).write(enriched, "attempts", 0))
+
+
 def answered_attempts(called: DataFrame) -> DataFrame:
     """The final answers in the layout of stored attempts, with ``waits``; without a time where there was none."""
     answer = F.from_json("payload", T.StructType([T.StructField("at", T.LongType()), SCORE_ATTEMPT["error"], SCORE_ATTEMPT["response"]]))
