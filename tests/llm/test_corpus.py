@@ -224,11 +224,16 @@ def test_stages_keep_rows_with_null_and_repeated_ids(spark):
 
 def test_budget_is_fitted_exactly():
     rng = np.random.default_rng(5)
-    for _ in range(50):
-        lengths, counts = rng.choice(np.arange(1, 40), 5, replace=False), rng.integers(1, 4, 5)
-        budget = int(rng.integers(0, (lengths * counts).sum() + 1))
+    for _ in range(500):
+        size = rng.integers(1, 6)
+        lengths, counts = rng.choice(np.arange(1, 60), size, replace=False), rng.integers(1, 5, size)
+        budget = int(rng.integers(0, (lengths * counts).sum() + 5))
+        sums = {0}
+        for length, count in zip(lengths.tolist(), counts.tolist()):
+            sums = {x + length * n for x in sums for n in range(count + 1)}
         taken = mixing.fit_budget(lengths, counts, budget)
-        assert (taken <= counts).all() and (taken >= 0).all() and (taken * lengths).sum() <= budget
+        assert (taken <= counts).all() and (taken >= 0).all()
+        assert (taken * lengths).sum() == max(x for x in sums if x <= budget)
 
 
 def test_neighbours(spark):

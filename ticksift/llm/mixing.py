@@ -25,6 +25,9 @@ SEED = 17
 # The knapsack fits budgets up to this many words; what exceeds it is filled length by length before.
 FITTED_WORDS = 1 << 18
 
+# How much of a budget the knapsack may choose freely where a smaller part can't be fitted to the word.
+MOST_FITTED = 1 << 20
+
 # Documents of one source and length are ranked in groups of about this size.
 GROUP_ROWS = 100_000
 
@@ -45,23 +48,9 @@ def shared_targets(sizes: list[int], weights: list[float], most: float) -> list[
     return targets
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take, so that their words come as near below the budget as they can.
-
-    ``lengths`` are distinct and positive. The result never takes more than
-    ``counts`` of a length.
-    """
-    total = int((lengths * counts).sum())
-    budget = min(budget, total)
-    taken = np.floor(counts * (budget / total)).astype(np.int64) if total else np.zeros_like(counts)
-    rest = budget - int((lengths * taken).sum())
-    for k in np.argsort(-lengths):
-        if rest <= FITTED_WORDS:
-            break
-        more = min(int(counts[k] - taken[k]), (rest - FITTED_WORDS) // int(lengths[k]) + 1, rest // int(lengths[k]))
-        taken[k] += more
-        rest -= more * int(lengths[k])
-
+def _fill(lengths: np.ndarray, counts: np.ndarray, taken: np.ndarray, rest: int) -> np.ndarray:
+    """Add documents to those taken, so that the added words come as near below ``rest`` as they can."""
+    taken = taken.copy()
     # Bounded knapsack over sums up to the rest. Each length enters as bundles of
     # 1, 2, 4, ... documents; a sum remembers the bundle that first reached it.
     reached, by = 1, np.full(rest + 1, -1, np.int64)
@@ -86,6 +75,43 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     return taken
 
 
+def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """How many documents of each length to take, so that their words come as near below the budget as they can.
+
+    ``lengths`` are distinct and positive. The result never takes more than
+    ``counts`` of a length. Most of the budget is spread over all lengths alike. If
+    the rest can't be fitted to the word, more and more of that is given back to the
+    knapsack. So the fit is the best one for every budget up to ``MOST_FITTED``
+    times the lengths' common divisor; a larger one can fall short of it only
+    where even that many words, freely chosen, don't add up.
+    """
+    if not len(lengths):
+        return np.zeros_like(counts)
+    unit = int(np.gcd.reduce(lengths))
+    lengths = lengths // unit
+    total = int((lengths * counts).sum())
+    budget = min(budget // unit, total)
+    best, least, free = np.zeros_like(counts), budget, 0
+    while least:
+        taken = np.floor(counts * (max(budget - free, 0) / total)).astype(np.int64)
+        rest = budget - int((lengths * taken).sum())
+        most = max(FITTED_WORDS, free)
+        for k in np.argsort(-lengths):
+            if rest <= most:
+                break
+            more = min(int(counts[k] - taken[k]), (rest - most) // int(lengths[k]) + 1, rest // int(lengths[k]))
+            taken[k] += more
+            rest -= more * int(lengths[k])
+        taken = _fill(lengths, counts, taken, rest)
+        short = budget - int((lengths * taken).sum())
+        if short < least:
+            best, least = taken, short
+        if free >= min(budget, MOST_FITTED):
+            break
+        free = min(max(4 * free, 1024), budget, MOST_FITTED)
+    return best
+
+
 def _plan_source(group: pd.DataFrame) -> pd.DataFrame:
     """The whole passes over a source, and how many documents of each length are taken once more."""
     sizes, counts = group["size"].to_numpy(np.int64), group["n"].to_numpy(np.int64)
