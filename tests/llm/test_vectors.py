@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ticksift.llm import metric_join, whitening
+from ticksift.llm.centroid_graph import CentroidGraph
 
 ODD = [None, [], [0.0] * 8, [float("nan")] * 8, [float("inf")] + [1.0] * 7, [None] + [1.0] * 7, [1.0]]
 SCHEMA = "vec_id long, embedding array<double>"
@@ -105,3 +106,18 @@ def test_whitening_without_variance(spark):
     assert whitening.whiten(table.filter("vec_id > 5")).count() == 0
     line = spark.createDataFrame([(i, [float(i), float(i)]) for i in range(5)], SCHEMA)
     assert {(r.component, round(r.explained, 9)) for r in whitening.whiten(line).collect()} == {(1, 1.0)}
+
+
+def test_centroid_graph_finds_the_nearest():
+    rng = np.random.default_rng(6)
+    middles = rng.normal(size=(50, 16)) * 5
+    for centroids in (rng.normal(size=(2000, 16)), middles[np.sort(rng.integers(0, 50, 2000))] + rng.normal(size=(2000, 16))):
+        points = centroids[::20] + rng.normal(size=(100, 16)) * 0.3
+        far = ((points[:, None] - centroids) ** 2).sum(axis=2)
+        for count in (1, 10, 64, 2000):
+            found, distance = CentroidGraph(centroids).nearest(points, count)
+            np.testing.assert_allclose(distance, np.take_along_axis(far, found, axis=1), atol=1e-9)
+            best = np.argsort(far, axis=1)[:, :count]
+            assert all(len(set(row)) == count for row in found.tolist())
+            assert np.mean([len(set(a) & set(b)) / count for a, b in zip(found.tolist(), best.tolist())]) >= 0.95
+    assert CentroidGraph(centroids[:1]).nearest(points, 1)[0].tolist() == [[0]] * 100

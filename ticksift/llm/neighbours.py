@@ -2,8 +2,9 @@
 
 Vectors are dealt to lists around centroids. The centroids come from cutting a
 bounded sample in half again and again, so lists are of like size. A vector near
-the border of several lists is posted to each of them. A query searches the lists
-with the nearest centroids, the more of them the more lists there are. Largest
+the border of several lists is posted to each of them. A query finds the nearest
+centroids by a graph over them, the more the more lists there are, and searches
+the lists that are near enough compared with the nearest. Largest
 inner product becomes smallest distance by one more coordinate that gives all
 stored vectors the same length. Of equal vectors only those with the smallest ids
 can be among the nearest, so no others are posted. Neighbouring lists form
@@ -21,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ticksift.llm.centroid_graph import CentroidGraph, squared_distances
 from ticksift.llm.storage import written
 
 NEAREST = 20
@@ -35,7 +37,8 @@ MOST_LISTS = 4096
 COPIES, COPY_RATIO = 4, 1.1
 
 # A query searches PROBES lists, or PROBE_GROWTH times the square root of their number if that is more.
-PROBES, PROBE_GROWTH = 64, 6
+# Of these, lists much further away than those that hold enough vectors are left out.
+PROBES, PROBE_GROWTH, PROBE_RATIO = 64, 6, 1.5
 
 # How many vectors or queries of a region meet in one task.
 PART_ROWS = 65_536
@@ -80,17 +83,11 @@ def _post(size: int, region: int, lists_near):
     return run
 
 
-def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """Squared distances of each point to all centroids."""
-    far = (points ** 2).sum(axis=1)[:, None] + (centroids ** 2).sum(axis=1) - 2 * points @ centroids.T
-    return np.maximum(far, 0)
-
-
 def _lists_of_stored(centroids, longest: float):
     """The lists that hold a stored vector, which gets its further coordinate here."""
     def near(rows: np.ndarray) -> np.ndarray:
         more = np.sqrt(np.maximum(longest - (rows ** 2).sum(axis=1), 0))
-        far = _distances(np.column_stack([rows, more]), centroids.value)
+        far = squared_distances(np.column_stack([rows, more]), centroids.value.centroids)
         most, chosen = min(COPIES, far.shape[1]), np.zeros(far.shape, bool)
         np.put_along_axis(chosen, np.argpartition(far, most - 1, axis=1)[:, :most], True, axis=1)
         return chosen & (far <= COPY_RATIO ** 2 * far.min(axis=1, keepdims=True) + 1e-12)
@@ -98,16 +95,28 @@ def _lists_of_stored(centroids, longest: float):
 
 
 def _lists_of_query(centroids, longest: float, held: np.ndarray, probes: int, count: int):
-    """The lists that a query searches: the nearest, and further ones until they hold enough vectors."""
+    """The lists that a query searches, found by the graph over their centroids.
+
+    The nearest ones are taken until they hold enough vectors, and of the further
+    ones those that are at most PROBE_RATIO times as far.
+    """
+    # A vector is in COPIES lists at most, and one of those found may be the query itself.
+    needed = COPIES * (count + 1)
+
     def near(rows: np.ndarray) -> np.ndarray:
         # A query's length doesn't change the order of its neighbours.
         rows = rows * np.sqrt(longest / (rows ** 2).sum(axis=1))[:, None]
-        order = np.argsort(_distances(np.column_stack([rows, np.zeros(len(rows))]), centroids.value), axis=1)
-        before = np.cumsum(held[order], axis=1) - held[order]
-        # A vector is in COPIES lists at most, and one of those found may be the query itself.
-        searched = (np.arange(len(held)) < probes) | (before < COPIES * (count + 1))
-        chosen = np.zeros(order.shape, bool)
-        np.put_along_axis(chosen, order, searched, axis=1)
+        points, chosen = np.column_stack([rows, np.zeros(len(rows))]), np.zeros((len(rows), len(held)), bool)
+        left, most = np.arange(len(rows)), min(probes, len(held))
+        while len(left):
+            found, far = centroids.value.nearest(points[left], most)
+            total = np.cumsum(held[found], axis=1)
+            first = total - held[found] < needed
+            reach = np.where(first, far, 0).max(axis=1, keepdims=True)
+            searched = first | (np.arange(most) < probes) & (far <= PROBE_RATIO ** 2 * reach)
+            done = (total[:, -1] >= needed) | (most == len(held))
+            chosen[left[done, None], found[done]] = searched[done]
+            left, most = left[~done], min(4 * most, len(held))
         return chosen
     return near
 
@@ -168,9 +177,9 @@ def nearest(vectors: DataFrame, asks: Column, key: str = "vec_id", vector: str =
     are null, zero, or hold a null or non-finite component take no part, nor do
     those whose number of components is not the most common one, nor rows
     without an id. Of rows that repeat an id each counts as its own candidate
-    until the best score per id is kept. A query searches at least ``probes``
-    lists, and more where there are many or they hold few vectors. Other columns
-    are ignored.
+    until the best score per id is kept. A query searches ``probes``
+    lists if so many are near enough, and more where there are many or they hold
+    few vectors. Other columns are ignored.
     """
     spark = vectors.sparkSession
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -190,7 +199,7 @@ def nearest(vectors: DataFrame, asks: Column, key: str = "vec_id", vector: str =
                      .toArrow().column("vector"), size)
     sample = np.column_stack([sample, np.sqrt(np.maximum(longest - (sample ** 2).sum(axis=1), 0))])
     centres = balanced_centroids(sample, min(MOST_LISTS, -(-rows.count() // LIST_ROWS)))
-    centroids, region = spark.sparkContext.broadcast(centres), math.isqrt(len(centres))
+    centroids, region = spark.sparkContext.broadcast(CentroidGraph(centres)), math.isqrt(len(centres))
 
     ddl = f"region long, lists array<long>, vec_id long, vector {valid.schema['vector'].dataType.simpleString()}"
     posted = written(rows.mapInArrow(_post(size, region, _lists_of_stored(centroids, longest)), ddl), "posting-lists")
