@@ -1,8 +1,10 @@
 """Remote-call operators with made-up in-process services and no waiting."""
 
 import time
+import tracemalloc
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ticksift.operators import enrich
@@ -51,6 +53,19 @@ def test_enrich_gives_one_row_per_key(spark):
             assert r.error is None and r.response.cap.english == 0.5
 
 
+def test_large_rows_are_read_in_turn():
+    # Made-up pages: 2,000 rows of 10 kB each.
+    batch = pa.RecordBatch.from_pylist([{"term": f"$T{k}", "posts": ["x" * 10_000]} for k in range(2000)])
+    call = lambda row, tries: row["term"]
+    tracemalloc.start()
+    try:
+        found = [call(row, 1) for row in enrich.rows_in_turn(batch)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [f"$T{k}" for k in range(2000)] and peak < 2_000_000
+
+
 def test_shares_use_the_whole_limit():
     assert shares(10, [100, 0, 0, 100]) == [5, 0, 0, 5]
     assert shares(10, [1, 2, 100, 0]) == [1, 2, 7, 0]

@@ -18,7 +18,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ticksift.operators.enrich import _ship_by_value
+from ticksift.operators.enrich import _ship_by_value, rows_in_turn
 from ticksift.operators.pace import AskedToWait
 
 ANSWERS = pa.schema([("user_id", pa.int64()), ("payload", pa.string()), ("error", pa.string()), ("waits", pa.int64())])
@@ -92,7 +92,7 @@ def call_service(accounts: DataFrame, score: Callable[[Row], object], log: str,
                 new.clear()
 
             try:
-                for row in batch.to_pylist():
+                for row in rows_in_turn(batch):
                     number = row.pop("log")
                     if number not in logs:
                         own = AnswerLog(log, number)

@@ -34,6 +34,16 @@ ENRICHED = pa.schema([("user_id", pa.int64()), ("requested_at", pa.timestamp("us
 ENRICHED_DDL = "user_id bigint, requested_at timestamp, payload string, tries int, error string"
 
 
+# A row can hold whole pages, so only so many become Python objects at a time.
+ROWS_AT_ONCE = 16
+
+
+def rows_in_turn(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch as dicts, made as they are asked for."""
+    for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+        yield from batch.slice(at, ROWS_AT_ONCE).to_pylist()
+
+
 def _ship_by_value(*fns: Callable) -> None:
     """Send this package and the callers' own modules to the Python workers by value.
 
@@ -70,7 +80,7 @@ def _call_for_each(keys: DataFrame, by: str, call: Callable, rows_of: Callable,
     k = partitions or keys.sparkSession.sparkContext.defaultParallelism
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = (Row(**row) for batch in batches for row in batch.to_pylist())
+        own = (Row(**row) for batch in batches for row in rows_in_turn(batch))
         answers = under_limit(own, call, rate_per_s) if rate_per_s else in_turn(own, call)
         for answer in answers:
             rows = rows_of(*answer)
