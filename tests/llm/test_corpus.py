@@ -119,6 +119,16 @@ def test_pieces_don_t_change_tokens(file):
         assert ids[before[k]:before[k + 1]].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids + [1]
 
 
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_plain_words_skip_the_splitting(file):
+    # Made-up words with every letter that counts as plain.
+    encoder = tokens.Encoder(tokens.read_tokenizer(tokens.tokenizer_path(file)))
+    text = " ".join(["Plain", "WORDS", "déjà", *(f"x{letter}y" for letter in tokens.LETTERS)])
+    expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids + [1]
+    encoder.tokenizer = None  # only the merges are left
+    assert encoder.encode(tokens.pa.array([text]))[0].tolist() == expected
+
+
 def test_packing(docs, empty):
     path = tokens.tokenizer_path("byte_bpe_50k.json")
     encoder = tokens.Encoder(tokens.read_tokenizer(path))

@@ -31,6 +31,7 @@ LANES = 1024
 BLOCK_IDS = 1 << 18
 FILE_IDS = 1 << 23
 SLICE_BYTES = 8 << 20
+TEXT_BYTES = 2 << 20  # encoding takes some twenty times as much for a moment
 
 # Magic, part, ids before, ids, lanes, words, documents; then the checksum of what follows.
 HEADER = "<4sIQIIIII"
@@ -125,7 +126,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id", t
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition.value)
-        for batch in segments.text_slices(batches, "text", SLICE_BYTES):
+        for batch in segments.text_slices(batches, "text", TEXT_BYTES):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), id_column(*encoder.encode(batch.column("text")))],
                                              ["doc_id", "ids"])
 
