@@ -51,6 +51,15 @@ def test_stopped_job_goes_on_with_its_round(spark, sample, tmp_path, monkeypatch
         assert rows("whole_run").count() == rows("stopped_run").count() == getattr(found[-1], "posts" if table == "tweets" else "accounts")
 
 
+def test_merge_gathers_no_side_of_small_tables(spark, tmp_path):
+    """Round after round, rows that are sent to every executor would pass through the driver."""
+    tables = NamedTables(spark, str(tmp_path), "small_tables")
+    tables.ensure("tweets", "tweet_id", spark.range(100).select(F.col("id").alias("tweet_id")))
+    merged = spark.range(50, 150).select(F.col("id").alias("tweet_id")).join(tables.read("tweets").select("tweet_id"), "tweet_id", "left_anti")
+    assert merged.count() == 50
+    assert "Broadcast" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_existing_tables_are_left_alone(spark, tmp_path):
     rows = lambda *keys: spark.createDataFrame([(k, str(k)) for k in keys], "id long, name string")
     tables = NamedTables(spark, str(tmp_path), "kept_tables")

@@ -31,7 +31,8 @@ class NamedTables:
         return f"`{self.database}`.`{table}`"
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.name(table))
+        """A table's rows, for joins that meet in its buckets; no side is gathered and sent to every executor."""
+        return self.spark.table(self.name(table)).hint("merge")
 
     def _versions(self, table: str) -> list[int]:
         """The versions of a table that were written to the end, oldest first."""
